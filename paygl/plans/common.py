@@ -77,7 +77,28 @@ def period_actions(t: PayrollTables, p: RunParameters, action_types=("C",),
         "run_type", "locked_action_ids")
 
 
-def costed_rows_for(t: PayrollTables, actions: DataFrame) -> DataFrame:
+def costing_actions(t: PayrollTables, p: RunParameters, *, payroll: bool = True,
+                    run_type: bool = True, balance_adjustments: bool = False) -> DataFrame:
+    """The period's completed costing actions, optionally of the run type and the payroll.
+
+    With ``balance_adjustments`` a regular run also takes the period's
+    completed balance-adjustment actions ('B'), which have no run type.
+    """
+    costing = F.col("action_type") == "C"
+    if run_type:
+        costing = costing & run_type_matches(F.col("run_type"), p)
+    if balance_adjustments and p.is_regular:
+        costing = costing | (F.col("action_type") == "B")
+    cond = (F.col("action_status") == "C") & in_period(F.col("effective_date"), p) & costing
+    if payroll:
+        cond = cond & (F.col("payroll_id") == p.payroll)
+    return t.pay_actions.filter(cond).select(
+        "assignment_action_id", F.col("assignment_id").alias("action_assignment_id"),
+        F.col("payroll_id").alias("action_payroll_id"), "action_type", "effective_date",
+        "run_type", "locked_action_ids")
+
+
+def costed_rows_for(t: PayrollTables, actions: DataFrame, with_allocation: bool = True) -> DataFrame:
     """Cost rows ('C') of the given actions with result, element, allocation and assignment.
 
     Element and assignment versions are those covering the action's
@@ -94,26 +115,40 @@ def costed_rows_for(t: PayrollTables, actions: DataFrame) -> DataFrame:
         "debit_or_credit", "costed_value")
     results = t.run_results.select("run_result_id", "element_type_id")
     base = costs.join(actions, "assignment_action_id").join(results, "run_result_id")
-    el = elements_prefixed(t)
+    el = F.broadcast(elements_prefixed(t))
     base = base.join(el, on=[base["element_type_id"] == el["e_element_type_id"],
                              covers(base["effective_date"], el["e_effective_start_date"],
                                     el["e_effective_end_date"])])
-    alloc = t.cost_allocations.select(
-        F.col("cost_allocation_keyflex_id").alias("seg_keyflex_id"),
-        *[F.col(f"segment{i}").alias(f"seg_{i}") for i in (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 13)])
-    base = base.join(alloc, base["cost_allocation_keyflex_id"] == alloc["seg_keyflex_id"])
+    if with_allocation:
+        alloc = t.cost_allocations.select(
+            F.col("cost_allocation_keyflex_id").alias("seg_keyflex_id"),
+            *[F.col(f"segment{i}").alias(f"seg_{i}")
+              for i in (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 13)])
+        base = base.join(alloc, base["cost_allocation_keyflex_id"] == alloc["seg_keyflex_id"])
     asg = assignments_prefixed(t)
     base = base.join(asg, on=[base["action_assignment_id"] == asg["a_assignment_id"],
                               covers(base["effective_date"], asg["a_effective_start_date"],
                                      asg["a_effective_end_date"])])
+    base = base.withColumn("job_class", F.substring("a_job_name", 1, 6))
+    if not with_allocation:
+        return base
     return base.withColumns({
         "account": prefix("seg_1", 7),
         "object": prefix("seg_2", 4),
         "sub_account": prefix("seg_13", 5),
-        "job_class": F.substring("a_job_name", 1, 6),
     })
 
 
+DEDUCTION_KEYS = ("element_name", "classification_name", "attribute6", "account",
+                  "sub_account", "object")
+
+
 def deduction_keys() -> list[str]:
-    return ["element_name", "classification_name", "attribute6", "account", "sub_account",
-            "object"]
+    return list(DEDUCTION_KEYS)
+
+
+def element_columns(df: DataFrame) -> DataFrame:
+    """Expose the ``e_`` element columns under their plain names."""
+    return df.withColumns({c: F.col("e_" + c) for c in (
+        "element_name", "classification_id", "classification_name", "attribute6",
+        "third_party_pay_only_flag", "element_set_names")})
