@@ -132,6 +132,34 @@ def in_set(set_names: Column, name: str) -> Column:
     return F.coalesce(F.array_contains(set_names, name), F.lit(False))
 
 
+def resolved_ledger(gl_accounts: DataFrame) -> DataFrame:
+    """One ledger row per account number, with an ``ambiguous`` marker.
+
+    Copies that agree on chart and fringe account collapse to one row.
+    Conflicting copies resolve to the single active copy when there is one,
+    else to the smallest chart; they are marked ``ambiguous`` so that the
+    journal reports every posting that used them instead of doubling it.
+    """
+    active = (F.col("inactive_flag") == "N").cast("int")
+    ranked = gl_accounts.select(
+        "account_nbr",
+        F.struct((1 - F.coalesce(active, F.lit(0))).alias("inactive"),
+                 F.coalesce(F.col("chart_cd"), F.lit("~")).alias("chart_key"),
+                 F.col("chart_cd"), F.col("fringe_account_nbr")).alias("v"),
+        F.struct(F.col("chart_cd"), F.col("fringe_account_nbr")).alias("variant"))
+    out = ranked.groupBy("account_nbr").agg(
+        F.min("v").alias("v"), F.count_distinct(F.col("variant.chart_cd"),
+                                                F.col("variant.fringe_account_nbr"))
+        .alias("n_variants"),
+        F.max(F.col("variant.chart_cd").isNull().cast("int")).alias("null_chart"),
+        F.max(F.col("variant.fringe_account_nbr").isNull().cast("int")).alias("null_fringe"),
+        F.count(F.lit(1)).alias("n_rows"))
+    variants = F.col("n_variants") + F.col("null_chart") + F.col("null_fringe")
+    return out.select("account_nbr", F.col("v.chart_cd").alias("chart_cd"),
+                      F.col("v.fringe_account_nbr").alias("fringe_account_nbr"),
+                      ((F.col("n_rows") > 1) & (variants > 1)).alias("ambiguous"))
+
+
 def fringe_account_lookup(rows: DataFrame, gl_accounts: DataFrame, account: str,
                           override: str) -> DataFrame:
     """Fringe account and chart of each row, from the override or the ledger's fringe account.
@@ -147,9 +175,11 @@ def fringe_account_lookup(rows: DataFrame, gl_accounts: DataFrame, account: str,
 
     A NULL ``fringe_account`` means the earning has no fringe account.
     """
+    amb = (F.col("ambiguous") if "ambiguous" in gl_accounts.columns else F.lit(False))
     gl = gl_accounts.select(F.col("account_nbr").alias("_fl_nbr"),
                             F.col("chart_cd").alias("_fl_chart"),
-                            F.col("fringe_account_nbr").alias("_fl_fringe"))
+                            F.col("fringe_account_nbr").alias("_fl_fringe"),
+                            amb.alias("_fl_amb"))
     joined = rows.join(gl, on=F.coalesce(rows[override], rows[account]) == gl["_fl_nbr"],
                        how="left")
     found = joined["_fl_nbr"].isNotNull()
@@ -160,7 +190,8 @@ def fringe_account_lookup(rows: DataFrame, gl_accounts: DataFrame, account: str,
     return (joined.withColumn("fringe_account", fringe)
             .withColumn("fringe_chart", F.when(found, F.col("_fl_chart")).otherwise(F.lit("CO")))
             .withColumn("fringe_found", found)
-            .drop("_fl_nbr", "_fl_chart", "_fl_fringe"))
+            .withColumn("fringe_ambiguous", F.coalesce(F.col("_fl_amb"), F.lit(False)))
+            .drop("_fl_nbr", "_fl_chart", "_fl_fringe", "_fl_amb"))
 
 
 def active_account_counts(gl_accounts: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def address(chart, account, sub_account, object_, document, tail: str) -> Column
                     c(document).alias("document"), F.lit(tail).alias("tail"))
 
 
-def posting(section: int, source_key: Column, step: int, category: str, debit: Column,
+def posting(section: int, source_key: Column, step: int, category: str | Column, debit: Column,
             credit: Column, description: Column, amount: Column, effective_date: Column,
             job_class: Column | None = None, credit_first: bool = False,
             rec_type: Column | None = None, line_type: Column | None = None,
@@ -63,7 +63,7 @@ def posting(section: int, source_key: Column, step: int, category: str, debit: C
         F.lit(section).alias("section"),
         source_key.cast("string").alias("source_key"),
         F.lit(step).alias("step"),
-        F.lit(category).alias("category"),
+        (category if isinstance(category, Column) else F.lit(category)).alias("category"),
         debit.alias("debit"),
         credit.alias("credit"),
         F.lit(credit_first).alias("credit_first"),

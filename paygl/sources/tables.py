@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 MONEY = T.DecimalType(15, 2)
 RATE = T.DecimalType(7, 4)
@@ -106,6 +107,14 @@ class PayrollTables:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
 
+    def optional(self, name: str) -> DataFrame | None:
+        """An optional input table below the folder, or None when it is absent."""
+        path = f"{self.base.rstrip('/')}/{name}.parquet"
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            return None
+
     @cached_property
     def assignments(self) -> DataFrame:
         return self.table("assignments")
