@@ -80,16 +80,16 @@ class RunParameters:
     audit rows so that a rerun replaces, never duplicates, them.
     """
 
-    start_date: dt.date = dt.date(2024, 6, 1)
-    end_date: dt.date = dt.date(2024, 6, 30)
+    start_date: dt.date = dt.date(2024, 7, 1)
+    end_date: dt.date = dt.date(2024, 7, 31)
     payroll: int = 21
     run_type: str = "R"
     fiscal_year: int = 2024
-    run_ts: dt.datetime = dt.datetime(2024, 7, 2, 6, 0, 0)
+    run_ts: dt.datetime = dt.datetime(2024, 7, 31, 18, 0, 0)
     run_id: int = 1
     clearing: ClearingAccounts = field(default_factory=ClearingAccounts)
     cpp_account: str | None = None
-    as_of: dt.date = dt.date(2024, 6, 30)
+    as_of: dt.date = dt.date(2024, 7, 31)
 
     def __post_init__(self) -> None:
         for name in ("start_date", "end_date", "payroll", "run_type", "fiscal_year", "run_ts"):
