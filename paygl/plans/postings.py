@@ -321,3 +321,78 @@ def net_pay_posting(t: PayrollTables, p: RunParameters) -> DataFrame:
     earn = earning_postings(coded_earnings(t, p), p)
     ded = deduction_section(t, p, eff)
     return double_entry(net_section(net_pay_terms(t, p, earn, ded), p, eff))
+
+
+# Reference SQL -------------------------------------------------------------------------------
+
+CASH_POSTINGS_SQL = f"""
+WITH {x.COSTED_CTE},
+g AS (
+  SELECT assignment_number, full_name, element_name, account, object,
+         round(sum(CASE WHEN debit_or_credit = 'D' THEN -costed_value ELSE costed_value END), 2) AS amount
+  FROM cr
+  WHERE $is_regular AND action_type = 'C' AND action_payroll_id = $payroll
+    AND classification_id IN (28, 30, 31, 32, 36)
+    AND EXISTS (SELECT 1 FROM adj WHERE adj.costing_action_id = cr.assignment_action_id
+                AND adj.element_type_id = cr.element_type_id)
+  GROUP BY 1, 2, 3, 4, 5)
+SELECT assignment_number, full_name, element_name, account AS source_account, object AS source_object,
+       CASE WHEN amount > 0 THEN account ELSE $earnings_account END AS debit_account,
+       CASE WHEN amount > 0 THEN '2201' ELSE $earnings_object END AS debit_object,
+       CASE WHEN amount > 0 THEN $earnings_account ELSE account END AS credit_account,
+       CASE WHEN amount > 0 THEN $earnings_object ELSE '2201' END AS credit_object,
+       CAST(abs(amount) AS DECIMAL(19,2)) AS amount
+FROM g WHERE amount <> 0
+"""
+
+THIRD_PARTY_POSTINGS_SQL = f"""
+WITH {x.COSTED_CTE},
+g AS (
+  SELECT element_name, classification_name, attribute6, account, sub_account, object,
+         round(sum(CASE WHEN debit_or_credit = 'D' THEN -costed_value ELSE costed_value END), 2) AS amount
+  FROM cr
+  WHERE action_payroll_id = $payroll AND third_party_pay_only_flag = 'Y'
+    AND ((action_type = 'C' AND coalesce(run_type IN ($run_types), FALSE))
+         OR (action_type = 'B' AND $is_regular))
+  GROUP BY 1, 2, 3, 4, 5, 6)
+SELECT element_name, classification_name, attribute6, account AS src_account,
+       sub_account AS src_sub_account, object AS src_object, 1 AS leg, 'CO' AS chart, account,
+       sub_account, object, 'PAYROLL-TPC' AS document,
+       CASE WHEN amount > 0 THEN 'D' ELSE 'C' END AS side, CAST(abs(amount) AS DECIMAL(19,2)) AS amount
+FROM g WHERE amount <> 0
+UNION ALL
+SELECT element_name, classification_name, attribute6, account, sub_account, object, 2, 'CO',
+       '0000500', NULL, '1103', 'PAYROLL-BANK05', CASE WHEN amount > 0 THEN 'C' ELSE 'D' END,
+       CAST(abs(amount) AS DECIMAL(19,2))
+FROM g WHERE amount <> 0
+"""
+
+DEDUCTION_JOURNAL_SQL = f"""
+WITH {x.COSTED_CTE},
+g AS (
+  SELECT element_name, classification_name, attribute6, account, sub_account, object,
+         round(sum(CASE WHEN debit_or_credit = 'D' THEN -costed_value ELSE costed_value END), 2) AS amount
+  FROM cr
+  WHERE action_type = 'C' AND action_payroll_id = $payroll AND coalesce(run_type IN ($run_types), FALSE)
+    AND (classification_id IN (28, 30, 31, 32, 36)
+         OR (classification_id = 35 AND element_name LIKE 'Adjust%'))
+    AND NOT EXISTS (SELECT 1 FROM adj WHERE adj.costing_action_id = cr.assignment_action_id
+                    AND adj.element_type_id = cr.element_type_id)
+  GROUP BY 1, 2, 3, 4, 5, 6),
+legs AS (
+  SELECT g.*, 1 AS leg, $earnings_account AS l_account, CAST(NULL AS VARCHAR) AS l_sub,
+         $earnings_object AS l_object, CASE WHEN amount > 0 THEN 'D' ELSE 'C' END AS side
+  FROM g WHERE amount <> 0
+  UNION ALL
+  SELECT g.*, 2, CASE WHEN account = '2463000' THEN '2462010' ELSE account END,
+         CASE WHEN account = '2463000' THEN NULL ELSE sub_account END, object,
+         CASE WHEN amount > 0 THEN 'C' ELSE 'D' END
+  FROM g WHERE amount <> 0),
+charts AS (SELECT account_nbr, max(chart_cd) AS chart_cd FROM gl_accounts
+           WHERE inactive_flag = 'N' GROUP BY 1 HAVING count(*) = 1)
+SELECT l.element_name, l.classification_name, l.attribute6, l.account AS ded_account,
+       l.sub_account AS ded_sub_account, l.object AS ded_object, l.leg, c.chart_cd AS chart,
+       l.l_account AS account, l.l_sub AS sub_account, l.l_object AS object, l.side,
+       CAST(abs(l.amount) AS DECIMAL(19,2)) AS amount
+FROM legs l JOIN charts c ON c.account_nbr = rpad(coalesce(substr(l.l_account, 1, 7), ' '), 7, ' ')
+"""

@@ -190,7 +190,9 @@ def write_quoted_csv(df: DataFrame, path: str, header: tuple[str, ...]) -> int:
     n = df.count()
     out = df.toDF(*header)
     (out.coalesce(1).write.mode("overwrite").option("header", n > 0).option("quoteAll", True)
-     .option("quote", '"').option("escape", '"').option("dateFormat", "yyyy-MM-dd").csv(path))
+     .option("quote", '"').option("escape", '"').option("dateFormat", "yyyy-MM-dd")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
     return n
 
 
