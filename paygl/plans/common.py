@@ -98,7 +98,8 @@ def costing_actions(t: PayrollTables, p: RunParameters, *, payroll: bool = True,
         "run_type", "locked_action_ids")
 
 
-def costed_rows_for(t: PayrollTables, actions: DataFrame, with_allocation: bool = True) -> DataFrame:
+def costed_rows_for(t: PayrollTables, actions: DataFrame, with_allocation: bool = True,
+                    allocation_how: str = "inner") -> DataFrame:
     """Cost rows ('C') of the given actions with result, element, allocation and assignment.
 
     Element and assignment versions are those covering the action's
@@ -124,7 +125,8 @@ def costed_rows_for(t: PayrollTables, actions: DataFrame, with_allocation: bool
             F.col("cost_allocation_keyflex_id").alias("seg_keyflex_id"),
             *[F.col(f"segment{i}").alias(f"seg_{i}")
               for i in (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 13)])
-        base = base.join(alloc, base["cost_allocation_keyflex_id"] == alloc["seg_keyflex_id"])
+        base = base.join(alloc, base["cost_allocation_keyflex_id"] == alloc["seg_keyflex_id"],
+                         allocation_how)
     asg = assignments_prefixed(t)
     base = base.join(asg, on=[base["action_assignment_id"] == asg["a_assignment_id"],
                               covers(base["effective_date"], asg["a_effective_start_date"],
@@ -139,6 +141,47 @@ def costed_rows_for(t: PayrollTables, actions: DataFrame, with_allocation: bool
     })
 
 
+def period_base(t: PayrollTables, p: RunParameters) -> DataFrame:
+    """The period's costed rows of every payroll and run type, built once per run.
+
+    Costs ('C') of the period's completed costing and balance-adjustment
+    actions, with their result, the element and assignment versions covering
+    the action's date (several versions repeat the row, none drops it), the
+    cost's allocation segments (NULL when the allocation is missing:
+    ``has_allocation`` is false) and ``adjusted``: whether the costing
+    action locks a balance adjustment with a result of the same element.
+    Every extract of the run is a filter over this one DataFrame, so the
+    journal scans and joins the fact tables once; the lock pairs come from
+    the period's own costing actions only.
+    """
+    def build() -> DataFrame:
+        acts = t.pay_actions.filter(
+            (F.col("action_status") == "C") & in_period(F.col("effective_date"), p)
+            & F.col("action_type").isin("C", "B")).select(
+            "assignment_action_id", F.col("assignment_id").alias("action_assignment_id"),
+            F.col("payroll_id").alias("action_payroll_id"), "action_type", "effective_date",
+            "run_type", "locked_action_ids")
+        rows = costed_rows_for(t, acts, allocation_how="left")
+        locks = acts.filter(F.col("action_type") == "C").select(
+            F.col("assignment_action_id").alias("_adj_action"),
+            F.explode("locked_action_ids").alias("_locked"))
+        adjustments = t.pay_actions.filter(F.col("action_type") == "B").select(
+            F.col("assignment_action_id").alias("_locked"))
+        results = t.run_results.select(F.col("assignment_action_id").alias("_locked"),
+                                       F.col("element_type_id").alias("_adj_element"))
+        pairs = (locks.join(adjustments, "_locked").join(results, "_locked")
+                 .select("_adj_action", "_adj_element").distinct()
+                 .withColumn("_adj", F.lit(True)))
+        rows = rows.join(pairs, on=[rows["assignment_action_id"] == pairs["_adj_action"],
+                                    rows["element_type_id"] == pairs["_adj_element"]], how="left")
+        return element_columns(rows).withColumns({
+            "adjusted": F.coalesce(F.col("_adj"), F.lit(False)),
+            "has_allocation": F.col("seg_keyflex_id").isNotNull(),
+        }).drop("_adj_action", "_adj_element", "_adj")
+
+    return t.shared(("period_base", p), build)
+
+
 DEDUCTION_KEYS = ("element_name", "classification_name", "attribute6", "account",
                   "sub_account", "object")
 

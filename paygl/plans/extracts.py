@@ -27,12 +27,7 @@ from paygl.functions.columns import (
     distribution_sign,
     prefix,
 )
-from paygl.operators.matching import (
-    adjusted_action_elements,
-    in_set,
-    link_criteria_match,
-    split_adjusted,
-)
+from paygl.operators.matching import in_set, link_criteria_match
 from paygl.operators.temporal import covers
 from paygl.params import (
     EMPLOYEE_DEDUCTION_CLASSES,
@@ -47,12 +42,11 @@ from paygl.params import (
 from paygl.plans.common import (
     DEDUCTION_KEYS,
     assignments_prefixed,
-    costed_rows_for,
-    costing_actions,
     element_columns,
     elements_prefixed,
     in_end_month,
     in_period,
+    period_base,
     query,
     run_type_matches,
 )
@@ -82,16 +76,21 @@ def _ee_or_adjust(cls: Column, name: Column) -> Column:
         (cls == NONPAYROLL_CLASS) & name.startswith(NONPAYROLL_ADJUST_PREFIX))
 
 
-def _adjusted(t: PayrollTables) -> DataFrame:
-    return adjusted_action_elements(t.pay_actions, t.run_results)
+def _costing(p: RunParameters, run_type: bool = True, payroll: bool = True) -> Column:
+    """Costing actions of the run (optionally of its run type and payroll)."""
+    cond = F.col("action_type") == "C"
+    if run_type:
+        cond = cond & run_type_matches(F.col("run_type"), p)
+    if payroll:
+        cond = cond & (F.col("action_payroll_id") == p.payroll)
+    return cond
 
 
 def regular_deduction_rows(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Costed employee-deduction rows of the run type not returned through a balance adjustment."""
-    rows = element_columns(costed_rows_for(t, costing_actions(t, p)))
-    rows = rows.filter(_ee_or_adjust(F.col("classification_id"), F.col("element_name")))
-    return split_adjusted(rows, _adjusted(t), "assignment_action_id", "element_type_id",
-                          keep_adjusted=False)
+    return period_base(t, p).filter(
+        _costing(p) & F.col("has_allocation") & ~F.col("adjusted")
+        & _ee_or_adjust(F.col("classification_id"), F.col("element_name")))
 
 
 @query
@@ -104,11 +103,9 @@ def regular_deductions(t: PayrollTables, p: RunParameters) -> DataFrame:
 
 def adjusted_deduction_rows(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Costed employee-deduction rows returned through a balance adjustment (regular runs only)."""
-    rows = element_columns(costed_rows_for(t, costing_actions(t, p, run_type=False)))
-    rows = rows.filter(F.lit(p.is_regular) & F.col("classification_id").isin(
-        *EMPLOYEE_DEDUCTION_CLASSES))
-    return split_adjusted(rows, _adjusted(t), "assignment_action_id", "element_type_id",
-                          keep_adjusted=True)
+    return period_base(t, p).filter(
+        F.lit(p.is_regular) & _costing(p, run_type=False) & F.col("has_allocation")
+        & F.col("adjusted") & F.col("classification_id").isin(*EMPLOYEE_DEDUCTION_CLASSES))
 
 
 @query
@@ -120,7 +117,10 @@ def adjusted_deductions(t: PayrollTables, p: RunParameters) -> DataFrame:
 
 
 def _any_class_rows(t: PayrollTables, p: RunParameters) -> DataFrame:
-    return element_columns(costed_rows_for(t, costing_actions(t, p, balance_adjustments=True)))
+    """Costing rows of the run type, plus balance adjustments on regular runs, on the payroll."""
+    adjustment = (F.col("action_type") == "B") & F.lit(p.is_regular) \
+        & (F.col("action_payroll_id") == p.payroll)
+    return period_base(t, p).filter(F.col("has_allocation") & (_costing(p) | adjustment))
 
 
 @query
@@ -226,8 +226,8 @@ def deferred_net_adjustment(t: PayrollTables, p: RunParameters) -> DataFrame:
 
 def employer_liability_rows(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Employer costs of the run type paired with every matching element link and its addresses."""
-    rows = element_columns(costed_rows_for(t, costing_actions(t, p), with_allocation=False))
-    rows = rows.filter(F.col("classification_id").isin(*EMPLOYER_CLASSES))
+    rows = period_base(t, p).filter(_costing(p) & F.col("classification_id").isin(
+        *EMPLOYER_CLASSES))
     rows = with_matching_links(rows, t, "effective_date")
     rows = _join_address(rows, t, "l_cost_allocation_keyflex_id", "dr_")
     return _join_address(rows, t, "l_balancing_keyflex_id", "cr_")
@@ -283,7 +283,7 @@ def distributed_earnings(t: PayrollTables, p: RunParameters) -> DataFrame:
 
 def nonpayroll_rows(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Costed non-payroll payments of the run type on assignments of the payroll."""
-    rows = element_columns(costed_rows_for(t, costing_actions(t, p, payroll=False)))
+    rows = period_base(t, p).filter(_costing(p, payroll=False) & F.col("has_allocation"))
     return rows.filter((F.col("classification_id") == NONPAYROLL_CLASS)
                        & ~F.col("element_name").startswith(NONPAYROLL_ADJUST_PREFIX)
                        & (F.col("a_payroll_id") == p.payroll))

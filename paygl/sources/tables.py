@@ -103,6 +103,17 @@ class PayrollTables:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self.memo: dict = {}
+
+    def shared(self, key, build):
+        """One DataFrame per key for this set of tables, so that plans built from it share it.
+
+        Spark reuses the exchanges of a shared sub-plan, so every query that
+        filters the same shared base scans and joins the fact tables once.
+        """
+        if key not in self.memo:
+            self.memo[key] = build()
+        return self.memo[key]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
