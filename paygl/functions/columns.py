@@ -108,6 +108,3 @@ def fixed_text(c: str | Column, width: int) -> Column:
     return F.rpad(F.coalesce(col(c), F.lit("")), width, " ")
 
 
-def packed_account(packed: str) -> tuple[str, str]:
-    """Split a packed 7+4 ledger address into account and object."""
-    return packed[:7], packed[7:11]

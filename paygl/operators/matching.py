@@ -92,15 +92,6 @@ def adjusted_action_elements(pay_actions: DataFrame, run_results: DataFrame) ->
             .select("costing_action_id", "element_type_id").distinct())
 
 
-def split_adjusted(df: DataFrame, adjusted: DataFrame, action: str, element: str,
-                   keep_adjusted: bool) -> DataFrame:
-    """Semi join (``keep_adjusted``) or anti join against adjusted (action, element) pairs."""
-    adj = adjusted.select(F.col("costing_action_id").alias("_adj_action"),
-                          F.col("element_type_id").alias("_adj_element"))
-    cond = [df[action] == adj["_adj_action"], df[element] == adj["_adj_element"]]
-    return df.join(adj, on=cond, how="left_semi" if keep_adjusted else "left_anti")
-
-
 def input_value(names: Column, values: Column, name: str) -> Column:
     """The value at the first position of ``name`` in a parallel names/values list."""
     pos = F.array_position(names, name)
@@ -223,9 +214,3 @@ def strict_chart_lookup(rows: DataFrame, gl_accounts: DataFrame, account: str,
     return joined.withColumn(out, chart).drop(f"_{out}_nbr", f"_{out}_n", f"_{out}_chart")
 
 
-def classification_prefix(elements: DataFrame, as_of) -> DataFrame:
-    """First 7 characters of each element's classification name on a date."""
-    d = F.lit(as_of).cast("date")
-    return (elements.filter(covers(d, F.col("effective_start_date"), F.col("effective_end_date")))
-            .select("element_type_id",
-                    F.substring("classification_name", 1, 7).alias("class_prefix")))

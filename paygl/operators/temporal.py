@@ -26,11 +26,6 @@ def covers(date: Column, start: Column, end: Column) -> Column:
     return (start <= date) & (date <= end)
 
 
-def covers_open(date: Column, start: Column, end: Column) -> Column:
-    """Inclusive bounds where a NULL bound is open."""
-    return (F.coalesce(start, date) <= date) & (date <= F.coalesce(end, date))
-
-
 def snapshot(dim: DataFrame, as_of, start: str = START, end: str = END) -> DataFrame:
     """Versions in force on one date (a literal date or a date string)."""
     d = F.lit(as_of).cast("date")
@@ -43,62 +38,6 @@ def prefixed(df: DataFrame, prefix: str, cols: Sequence[str] | None = None) -> D
     return df.select(*[F.col(c).alias(prefix + c) for c in cols])
 
 
-def dated_join(fact: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]], date: str,
-               start: str, end: str, how: str = "inner") -> DataFrame:
-    """Join each fact row to the dimension versions covering ``fact[date]``.
-
-    ``on`` pairs fact columns with dimension columns; the dimension's columns
-    must not clash with the fact's (use :func:`prefixed`).  ``how='left'``
-    keeps facts without a covering version, with NULL dimension columns.
-    """
-    cond = [fact[f] == dim[d] for f, d in on]
-    cond.append(covers(fact[date], dim[start], dim[end]))
-    return fact.join(dim, on=cond, how=how)
-
-
-def validity_intervals(log: DataFrame, keys: Sequence[str], change_date: str) -> DataFrame:
-    """Turn a change log into intervals: a change holds until the day before the next one.
-
-    Returns one row per key and distinct change date with ``valid_from`` and
-    ``valid_to`` (NULL for the latest change).  The window partitions by the
-    business key only, so each task sorts the changes of its own keys.
-    """
-    dates = log.select(*keys, change_date).distinct()
-    w = Window.partitionBy(*keys).orderBy(change_date)
-    return dates.select(
-        *keys,
-        F.col(change_date).alias("valid_from"),
-        F.date_sub(F.lead(change_date).over(w), 1).alias("valid_to"),
-    )
-
-
-def asof_join(left: DataFrame, log: DataFrame, keys: Sequence[str], left_date: str,
-              change_date: str, how: str = "inner") -> DataFrame:
-    """Attach the latest change on or before ``left[left_date]``; ties on that date are all kept.
-
-    ``left`` must not carry columns named like the log's other columns.  The
-    chosen change date comes back as ``change_date``; all log rows on that
-    date are joined (several rows repeat the left row).
-    """
-    iv = prefixed(validity_intervals(log, keys, change_date), "_iv_")
-    cond = [left[k] == iv["_iv_" + k] for k in keys]
-    cond.append(covers_open(left[left_date], iv["_iv_valid_from"], iv["_iv_valid_to"]))
-    picked = left.join(iv, on=cond, how=how)
-    lg = prefixed(log, "_lg_")
-    cond2 = [picked["_iv_" + k] == lg["_lg_" + k] for k in keys]
-    cond2.append(picked["_iv_valid_from"] == lg["_lg_" + change_date])
-    out = picked.join(lg, on=cond2, how=how)
-    renames = {"_lg_" + c: c for c in log.columns if c not in keys}
-    out = out.drop(*["_iv_" + k for k in keys], "_iv_valid_from", "_iv_valid_to",
-                   *["_lg_" + k for k in keys])
-    return out.withColumnsRenamed(renames)
-
-
-def month_period(date: Column) -> tuple[Column, Column]:
-    """The monthly pay period containing ``date``: (first day, last day)."""
-    return F.trunc(date, "month"), F.last_day(date)
-
-
 def history_overlaps(df: DataFrame, table_name: str, key: str, start: str = START,
                      end: str = END) -> DataFrame:
     """Ordered pairs of versions of one key whose inclusive ranges intersect.

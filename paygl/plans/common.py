@@ -63,41 +63,6 @@ def elements_prefixed(t: PayrollTables, pfx: str = "e_") -> DataFrame:
     return t.elements.select(*[F.col(c).alias(pfx + c) for c in ELEMENT_COLUMNS])
 
 
-def period_actions(t: PayrollTables, p: RunParameters, action_types=("C",),
-                   payroll: bool = True) -> DataFrame:
-    """Completed pay actions of the run's period (and payroll) with the given types."""
-    a = t.pay_actions
-    cond = (F.col("action_status") == "C") & in_period(F.col("effective_date"), p) \
-        & F.col("action_type").isin(*action_types)
-    if payroll:
-        cond = cond & (F.col("payroll_id") == p.payroll)
-    return a.filter(cond).select(
-        "assignment_action_id", F.col("assignment_id").alias("action_assignment_id"),
-        F.col("payroll_id").alias("action_payroll_id"), "action_type", "effective_date",
-        "run_type", "locked_action_ids")
-
-
-def costing_actions(t: PayrollTables, p: RunParameters, *, payroll: bool = True,
-                    run_type: bool = True, balance_adjustments: bool = False) -> DataFrame:
-    """The period's completed costing actions, optionally of the run type and the payroll.
-
-    With ``balance_adjustments`` a regular run also takes the period's
-    completed balance-adjustment actions ('B'), which have no run type.
-    """
-    costing = F.col("action_type") == "C"
-    if run_type:
-        costing = costing & run_type_matches(F.col("run_type"), p)
-    if balance_adjustments and p.is_regular:
-        costing = costing | (F.col("action_type") == "B")
-    cond = (F.col("action_status") == "C") & in_period(F.col("effective_date"), p) & costing
-    if payroll:
-        cond = cond & (F.col("payroll_id") == p.payroll)
-    return t.pay_actions.filter(cond).select(
-        "assignment_action_id", F.col("assignment_id").alias("action_assignment_id"),
-        F.col("payroll_id").alias("action_payroll_id"), "action_type", "effective_date",
-        "run_type", "locked_action_ids")
-
-
 def costed_rows_for(t: PayrollTables, actions: DataFrame, with_allocation: bool = True,
                     allocation_how: str = "inner") -> DataFrame:
     """Cost rows ('C') of the given actions with result, element, allocation and assignment.

@@ -44,34 +44,6 @@ FROM assignments WHERE $as_of BETWEEN effective_start_date AND effective_end_dat
 """
 
 
-def salary_on(salary_changes: DataFrame, dated: DataFrame, key: str, date: str) -> DataFrame:
-    """Annual salary of each ``dated`` row on its own ``date``: the latest change on or before it.
-
-    All distinct change rows on that latest date are kept (ties repeat the
-    row); the choice is made before the approval test, so an unapproved
-    latest change drops the row with no fallback to an earlier one.  Adds
-    ``salary_change_date`` and ``salary``.
-
-    The latest date is found with a grouped maximum (partial aggregation
-    before the shuffle) joined back on (row, key), which stays balanced even
-    when one assignment carries a large share of the rows.
-    """
-    changes = salary_changes.select(
-        F.col("assignment_id").alias("_s_key"), F.col("change_date").alias("_s_date"),
-        F.col("proposed_salary_n").alias("_s_salary"), F.col("approved").alias("_s_approved"),
-    ).distinct()
-    cand = dated.join(changes, on=[dated[key] == changes["_s_key"],
-                                   changes["_s_date"] <= dated[date]])
-    row_cols = [c for c in dated.columns]
-    latest = cand.groupBy(*row_cols).agg(F.max("_s_date").alias("_s_latest"))
-    picked = latest.join(changes, on=[latest[key] == changes["_s_key"],
-                                      latest["_s_latest"] == changes["_s_date"]])
-    return (picked.filter(F.col("_s_approved") == "Y")
-            .select(*[latest[c] for c in row_cols],
-                    F.col("_s_date").alias("salary_change_date"),
-                    F.col("_s_salary").alias("salary")))
-
-
 @query
 def salary_as_of(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Each assignment's annual salary on ``as_of``, kept only if the latest change is approved."""
