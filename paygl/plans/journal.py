@@ -26,7 +26,7 @@ from paygl.functions.columns import AMOUNT, fixed_text, minimal_number_text, rou
 from paygl.operators.posting import TAIL_JOB, TAIL_SHORT, double_entry
 from paygl.params import RunParameters
 from paygl.plans import extracts as x
-from paygl.plans.common import query
+from paygl.plans.common import period_base, query
 from paygl.plans.earnings import coded_earnings, earnings_section, exceptions_of
 from paygl.plans.leave import audit_rows, leave_section, write_leave_audit
 from paygl.plans.postings import (
@@ -225,7 +225,9 @@ def run_payroll_journal(spark: SparkSession, base: str, out_dir: str,
                         p: RunParameters | None = None, strict: bool = False) -> dict:
     """Run the journal job for one period and write every output below ``out_dir``.
 
-    Outputs: ``postings`` (Parquet, the written table every sink reads),
+    The period's costed rows are written first (``period_base``) and every
+    extract reads them from there, so the costs are scanned and joined once
+    per run.  Outputs: ``postings`` (Parquet, the written table every sink reads),
     ``feed`` (text, in line order), ``reconciliation`` (text), ``leave_audit``
     (Parquet partitioned by run id, replaced per run), ``exceptions`` and
     ``control_totals`` (Parquet) and ``balance_check`` (Parquet); the
@@ -235,6 +237,8 @@ def run_payroll_journal(spark: SparkSession, base: str, out_dir: str,
     p = p or RunParameters()
     t = PayrollTables(spark, base)
     root = out_dir.rstrip("/")
+    period_base(t, p).write.mode("overwrite").parquet(f"{root}/period_base")
+    t.memo[("period_base", p)] = spark.read.parquet(f"{root}/period_base")
     postings, exceptions = journal_postings(t, p)
     postings.write.mode("overwrite").parquet(f"{root}/postings")
     postings = spark.read.parquet(f"{root}/postings")
