@@ -20,13 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygl.llm.shared import Workspace
-from paygl.llm.words import hashed_words, text_blocks
+from paygl.llm.words import text_blocks, word_starts
 
 MIN_WORDS = 25
 
 
 def passage_runs(lines: list[int], words: list[int], min_words: int) -> dict[int, tuple[int, int]]:
-    """Hash of the shortest run of lines from each line on that has enough words: its first line and the one past its last."""
+    """Hash of the shortest run of lines from each line on that has enough words: its first line and the one past its last.
+
+    Hashes of integers and of tuples of them are the same in every Python process.
+    """
     runs, end, total = {}, 0, 0
     for begin in range(len(lines)):
         while end < len(lines) and total < min_words:
@@ -34,8 +37,8 @@ def passage_runs(lines: list[int], words: list[int], min_words: int) -> dict[int
         if total < min_words:
             break
         if words[begin]:
-            run = np.array([x for x, n in zip(lines[begin:end], words[begin:end]) if n], np.int64)
-            runs.setdefault(xxhash.xxh3_64_intdigest(run.tobytes()) - (1 << 63), (begin, end))
+            run = tuple(x for x, n in zip(lines[begin:end], words[begin:end]) if n) if end - begin > 1 else lines[begin]
+            runs.setdefault(hash(run), (begin, end))
         total -= words[begin]
     return runs
 
@@ -102,7 +105,7 @@ def repeated_lines(later: list[int], later_words: list[int], earlier: list[int],
 def _described(min_words: int):
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            starts = hashed_words(block).starts
+            starts = word_starts(block)
             breaks = np.flatnonzero(block.bytes == 10)
             data = block.bytes.tobytes()
             lines, words, runs = [], [], []

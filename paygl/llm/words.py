@@ -66,22 +66,25 @@ class Words(NamedTuple):
 
     hashes: np.ndarray
     first: np.ndarray
-    starts: np.ndarray
 
 
-def hashed_words(block: TextBlock) -> Words:
-    """The words of each text of a block."""
-    data, offsets = block.bytes, block.offsets
-    word = _IS_WORD[data]
+def word_starts(block: TextBlock) -> np.ndarray:
+    """Places in a block's bytes where words begin; each text begins one anew."""
+    word = _IS_WORD[block.bytes]
     begins = word.copy()
     begins[1:] &= ~word[:-1]
-    heads = offsets[:-1][offsets[:-1] < offsets[1:]]
+    heads = block.offsets[:-1][block.offsets[:-1] < block.offsets[1:]]
     begins[heads] = word[heads]
-    starts = np.flatnonzero(begins)
-    first = np.searchsorted(starts, offsets)
+    return np.flatnonzero(begins)
+
+
+def hashed_words(block: TextBlock) -> Words:
+    """The words of each text of a block."""
+    data, starts = block.bytes, word_starts(block)
+    first = np.searchsorted(starts, block.offsets)
     if not len(starts):
-        return Words(np.zeros(0, np.uint64), first, starts)
+        return Words(np.zeros(0, np.uint64), first)
     place = np.zeros(len(data), np.int64)
     place[starts[0]:] = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
     powers = np.multiply.accumulate(np.full(int(place.max()) + 1, _BASE, np.uint64))
-    return Words(mix(np.add.reduceat(_LOWER[data] * powers[place], starts)), first, starts)
+    return Words(mix(np.add.reduceat(_LOWER[data] * powers[place], starts)), first)
