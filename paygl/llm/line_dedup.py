@@ -164,7 +164,8 @@ def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Da
             .groupBy("name").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
     gone = workspace.write(gone, "gone")
 
-    rows = docs.select(F.struct("*").alias("doc"), name.alias("name")).join(gone, "name", "left")
+    # Merged at any size: with a table that only a small corpus lets Spark broadcast, cost would leap as the corpus grows.
+    rows = docs.select(F.struct("*").alias("doc"), name.alias("name")).join(gone.hint("merge"), "name", "left")
     kept = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
     text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(kept)
     return (rows.withColumn("text", text).where("gone IS NULL OR text RLIKE '[^\\\\s]'")
