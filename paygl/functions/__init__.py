@@ -15,7 +15,6 @@ from paygl.functions.columns import (
     prefix,
     rate,
     round_money,
-    sum_money,
     sum_money_where,
     zero_filled_amount,
 )
@@ -23,5 +22,5 @@ from paygl.functions.columns import (
 __all__ = [
     "AMOUNT", "RATE", "amount", "blank_to_null", "credit_positive", "debit_positive",
     "distribution_sign", "fixed_text", "minimal_number_text", "month_index", "month_start",
-    "prefix", "rate", "round_money", "sum_money", "sum_money_where", "zero_filled_amount",
+    "prefix", "rate", "round_money", "sum_money_where", "zero_filled_amount",
 ]

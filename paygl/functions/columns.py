@@ -73,11 +73,6 @@ def month_index(c: str | Column) -> Column:
     return F.year(c) * 12 + F.month(c)
 
 
-def sum_money(c: str | Column) -> Column:
-    """Sum of a money column as decimal(19,2); NULLs ignored, empty sum 0."""
-    return F.coalesce(F.sum(col(c)), F.lit(0)).cast(AMOUNT)
-
-
 def sum_money_where(cond: Column, c: str | Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, col(c))), F.lit(0)).cast(AMOUNT)
 
@@ -106,5 +101,3 @@ def minimal_number_text(c: str | Column) -> Column:
 def fixed_text(c: str | Column, width: int) -> Column:
     """Text cut and right-padded with blanks to exactly ``width`` characters; NULL is blanks."""
     return F.rpad(F.coalesce(col(c), F.lit("")), width, " ")
-
-

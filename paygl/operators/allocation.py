@@ -1,22 +1,14 @@
-"""Pro-rata allocation of an amount over weighted rows.
-
-The group total is a window aggregate partitioned by the allocation group
-(one leave entry, for example), so every group is allocated inside the task
-that holds it and no total passes through the driver.  Amounts are computed
-exactly in integer cents: multiply first, divide once, round half away from
-zero.  Each row is rounded on its own; the rounding remainder is not
-redistributed.
+"""Exact quotients of money values in whole cents, for shares of an amount.
+
+Multiply first, divide once, round half away from zero.  Each share is rounded on
+its own; the rounding remainder is not redistributed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paygl.functions.columns import AMOUNT
-
 WHOLE = "decimal(38,0)"
 
 
@@ -35,19 +27,3 @@ def with_rounded_quotient(df: DataFrame, numerator: Column, denominator: Column,
     q = F.expr("(abs(_rq_n) * 2 + abs(_rq_d)) div (abs(_rq_d) * 2)")
     sign = F.when((F.col("_rq_n") < 0) != (F.col("_rq_d") < 0), F.lit(-1)).otherwise(F.lit(1))
     return tmp.withColumn(out, F.when(F.col("_rq_d") != 0, q * sign)).drop("_rq_n", "_rq_d")
-
-
-def pro_rata(df: DataFrame, group: Sequence[str], weight: str, total: Column,
-             out: str = "allocated") -> DataFrame:
-    """Allocate ``total`` (a money column constant per group) by ``weight``.
-
-    ``out`` = round(weight / sum(weight over group) * total, 2).  A group
-    whose weights sum to zero gets NULL, which callers report instead of
-    posting.
-    """
-    w = Window.partitionBy(*group)
-    gsum = F.sum(weight).over(w)
-    numer = cents(F.col(weight)) * cents(total)
-    denom = cents(gsum) * 100
-    out_df = with_rounded_quotient(df, numer, denom, "_pr_cents")
-    return out_df.withColumn(out, (F.col("_pr_cents") / 100).cast(AMOUNT)).drop("_pr_cents")

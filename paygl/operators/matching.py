@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paygl.functions.columns import prefix
-from paygl.operators.temporal import covers
 
 # Link criteria where an assignment NULL never matches a set criterion.
 STRICT_CRITERIA = ("job_id", "people_group_id", "organization_id", "location_id", "pay_basis_id")
@@ -55,23 +54,6 @@ def link_columns(links: DataFrame, pfx: str = "l_") -> DataFrame:
     return links.select(*[F.col(c).alias(pfx + c) for c in links.columns])
 
 
-def matching_links(rows: DataFrame, links: DataFrame, date: str, element: str | None,
-                   row_prefix: str = "a_", how: str = "inner") -> DataFrame:
-    """Pair each row with every element link version that covers ``date`` and matches.
-
-    ``rows`` carries assignment attributes named ``row_prefix + criterion``;
-    the link columns come back prefixed ``l_``.  All matching links are
-    returned, not only the most specific one: several links multiply the row.
-    The equality on the element keeps this an equi-join with a residual.
-    """
-    lk = link_columns(links)
-    cond = [covers(rows[date], lk["l_effective_start_date"], lk["l_effective_end_date"]),
-            link_criteria_match(rows, lk, row_prefix, "l_")]
-    if element is not None:
-        cond.insert(0, rows[element] == lk["l_element_type_id"])
-    return rows.join(lk, on=cond, how=how)
-
-
 def adjusted_action_elements(pay_actions: DataFrame, run_results: DataFrame) -> DataFrame:
     """(costing action, element) pairs returned through a balance adjustment.
 
@@ -113,12 +95,6 @@ def attribute_pivot(run_results: DataFrame, names=("Hours", "Date", "Reason")) -
     return out.withColumn("complete", F.coalesce(complete, F.lit(False)))
 
 
-def element_set_members(elements: DataFrame) -> DataFrame:
-    """One row per element version and distinct set name it belongs to."""
-    return elements.select("*", F.explode(F.array_distinct("element_set_names"))
-                           .alias("element_set_name"))
-
-
 def in_set(set_names: Column, name: str) -> Column:
     return F.coalesce(F.array_contains(set_names, name), F.lit(False))
 
@@ -138,17 +114,11 @@ def resolved_ledger(gl_accounts: DataFrame) -> DataFrame:
                  F.coalesce(F.col("chart_cd"), F.lit("~")).alias("chart_key"),
                  F.col("chart_cd"), F.col("fringe_account_nbr")).alias("v"),
         F.struct(F.col("chart_cd"), F.col("fringe_account_nbr")).alias("variant"))
-    out = ranked.groupBy("account_nbr").agg(
-        F.min("v").alias("v"), F.count_distinct(F.col("variant.chart_cd"),
-                                                F.col("variant.fringe_account_nbr"))
-        .alias("n_variants"),
-        F.max(F.col("variant.chart_cd").isNull().cast("int")).alias("null_chart"),
-        F.max(F.col("variant.fringe_account_nbr").isNull().cast("int")).alias("null_fringe"),
-        F.count(F.lit(1)).alias("n_rows"))
-    variants = F.col("n_variants") + F.col("null_chart") + F.col("null_fringe")
+    # A struct with NULL fields is a value of its own, so a missing fringe account counts too.
+    out = ranked.groupBy("account_nbr").agg(F.min("v").alias("v"), F.count_distinct("variant").alias("variants"))
     return out.select("account_nbr", F.col("v.chart_cd").alias("chart_cd"),
                       F.col("v.fringe_account_nbr").alias("fringe_account_nbr"),
-                      ((F.col("n_rows") > 1) & (variants > 1)).alias("ambiguous"))
+                      (F.col("variants") > 1).alias("ambiguous"))
 
 
 def fringe_account_lookup(rows: DataFrame, gl_accounts: DataFrame, account: str,
@@ -207,10 +177,9 @@ def strict_chart_lookup(rows: DataFrame, gl_accounts: DataFrame, account: str,
     key = F.rpad(F.coalesce(prefix(F.col(account), 7), F.lit(" ")), 7, " ")
     joined = rows.join(counts, on=key == counts[f"_{out}_nbr"], how="left")
     n = F.coalesce(F.col(f"_{out}_n"), F.lit(0))
-    chart = F.when(n == 1, F.col(f"_{out}_chart")).otherwise(
+    # A filter runs whichever columns are read, so no count or narrow selection skips the check.
+    checked = F.when(n == 1, F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("ledger account "), F.coalesce(F.col(account), F.lit("NULL")),
                                F.lit(" has "), n.cast("string"),
-                               F.lit(" active ledger rows, expected exactly one"))))
-    return joined.withColumn(out, chart).drop(f"_{out}_nbr", f"_{out}_n", f"_{out}_chart")
-
-
+                               F.lit(" active ledger rows, expected exactly one"))).cast("boolean"))
+    return joined.where(checked).withColumn(out, F.col(f"_{out}_chart")).drop(f"_{out}_nbr", f"_{out}_n", f"_{out}_chart")

@@ -178,7 +178,7 @@ def coded_earnings(t: PayrollTables, p: RunParameters) -> DataFrame:
 
 
 def with_assessment_rate(rows: DataFrame, t: PayrollTables) -> DataFrame:
-    """Attach each earning's performance-pay assessment rate on its date (0 when none).
+    """Attach each earning's largest performance-pay assessment rate on its date (0 when none).
 
     The rates come from the optional ``assessment_rates`` table
     (assignment_id, rate_code, rate, effective dates), rate code 66.  Only
@@ -188,15 +188,15 @@ def with_assessment_rate(rows: DataFrame, t: PayrollTables) -> DataFrame:
     rates = t.optional("assessment_rates")
     if rates is None:
         return rows.withColumn("assessment_rate", F.lit(0).cast(RATE))
-    r = rates.filter(F.col("rate_code") == ASSESSMENT_RATE_CODE).select(
-        F.col("assignment_id").alias("_ar_id"), F.col("rate").alias("_ar_rate"),
-        F.col("effective_start_date").alias("_ar_start"),
-        F.col("effective_end_date").alias("_ar_end"))
-    out = rows.join(r, on=[rows["assignment_id"] == r["_ar_id"],
-                           covers(rows["effective_date"], r["_ar_start"], r["_ar_end"])],
-                    how="left")
-    return out.withColumn("assessment_rate", F.coalesce(F.col("_ar_rate"), F.lit(0)).cast(RATE)) \
-        .drop("_ar_id", "_ar_rate", "_ar_start", "_ar_end")
+    # One row for each assignment, so overlapping versions never repeat an earning; a missing bound is open.
+    versions = rates.filter((F.col("rate_code") == ASSESSMENT_RATE_CODE) & F.col("rate").isNotNull()).groupBy(
+        F.col("assignment_id").alias("_ar_id")).agg(F.collect_set(F.struct(
+            F.col("effective_start_date").alias("start"), F.col("effective_end_date").alias("end"), "rate")).alias("_ar"))
+    out = rows.join(versions, rows["assignment_id"] == versions["_ar_id"], "left")
+    date = F.col("effective_date")
+    valid = F.filter("_ar", lambda v: (F.coalesce(v["start"], date) <= date) & (F.coalesce(v["end"], date) >= date))
+    rate = F.array_max(F.transform(valid, lambda v: v["rate"]))
+    return out.withColumn("assessment_rate", F.coalesce(rate, F.lit(0)).cast(RATE)).drop("_ar_id", "_ar")
 
 
 @query

@@ -231,12 +231,20 @@ def run_payroll_journal(spark: SparkSession, base: str, out_dir: str,
     ``feed`` (text, in line order), ``reconciliation`` (text), ``leave_audit``
     (Parquet partitioned by run id, replaced per run), ``exceptions`` and
     ``control_totals`` (Parquet) and ``balance_check`` (Parquet); the
-    ``_complete`` marker is written last.  With ``strict`` an out-of-balance
+    ``_complete`` marker says false from the start of a run to its end, so a
+    failed rerun never looks complete.  With ``strict`` an out-of-balance
     run fails before the feed is written.  Returns the balance check row.
     """
     p = p or RunParameters()
     t = PayrollTables(spark, base)
     root = out_dir.rstrip("/")
+
+    def mark(complete: bool) -> None:
+        spark.createDataFrame([(p.run_id, p.run_ts.isoformat(), complete)],
+                              "run_id long, run_ts string, complete boolean") \
+            .coalesce(1).write.mode("overwrite").json(f"{root}/_complete")
+
+    mark(False)
     period_base(t, p).write.mode("overwrite").parquet(f"{root}/period_base")
     t.memo[("period_base", p)] = spark.read.parquet(f"{root}/period_base")
     postings, exceptions = journal_postings(t, p)
@@ -255,8 +263,7 @@ def run_payroll_journal(spark: SparkSession, base: str, out_dir: str,
     reconciliation_of(lines).orderBy("line_no").select("text").coalesce(1) \
         .write.mode("overwrite").text(f"{root}/reconciliation")
     write_leave_audit(audit_rows(lines.filter(F.col("section") == SECTION_LEAVE), p),
-                      f"{root}/leave_audit")
+                      f"{root}/leave_audit", p.run_id)
     exceptions.write.mode("overwrite").parquet(f"{root}/exceptions")
-    spark.createDataFrame([(p.run_id, p.run_ts.isoformat())], "run_id long, run_ts string") \
-        .coalesce(1).write.mode("overwrite").json(f"{root}/_complete")
+    mark(True)
     return result

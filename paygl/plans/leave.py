@@ -374,10 +374,9 @@ def leave_audit_rows(t: PayrollTables, p: RunParameters) -> DataFrame:
     return audit_rows(double_entry(postings), p)
 
 
-def write_leave_audit(rows: DataFrame, path: str) -> None:
-    """Write audit rows under ``path`` partitioned by run id, replacing that run's rows only."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
+def write_leave_audit(rows: DataFrame, path: str, run_id: int) -> None:
+    """Write a run's audit rows as its own partition of ``path``, replacing its earlier rows even by none."""
+    rows.drop("run_id").write.mode("overwrite").parquet(f"{path}/run_id={run_id}")
 
 
 @query

@@ -96,7 +96,7 @@ def cash_section(t: PayrollTables, p: RunParameters, eff_date: dt.date) -> DataF
     """
     clr = p.clearing
     rows = x.cash_payments.build(t, p)
-    ledger = F.broadcast(resolved_ledger(t.gl_accounts).select(
+    ledger = F.broadcast(resolved_ledger(t.gl_accounts.where("inactive_flag = 'N'")).select(
         F.col("account_nbr").alias("_c_nbr"), F.col("chart_cd").alias("_c_chart")))
     rows = rows.join(ledger, rows["account"] == ledger["_c_nbr"], "left")
     debit = address(F.coalesce(F.col("_c_chart"), F.lit(DEFAULT_CHART)), F.col("account"), None,

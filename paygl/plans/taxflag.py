@@ -62,7 +62,7 @@ def update_outcomes(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Each candidate with its outcome: ``reason`` NULL when the update applies."""
     cands = medicare_exempt_candidates.build(t, p)
     w = Window.partitionBy("emp_fed_tax_rule_id").orderBy("asg_start_date", "assignment_id")
-    cands = cands.withColumn("attempt", F.row_number().over(w))
+    cands = cands.withColumn("attempt", F.rank().over(w))
     versions = t.tax_rules.select(F.col("emp_fed_tax_rule_id").alias("v_rule"),
                                   F.col("effective_start_date").alias("v_start"),
                                   F.col("effective_end_date").alias("v_end"))
@@ -92,7 +92,7 @@ CANDIDATE_OUTCOMES_CTE = """
 cand AS (
   SELECT a.assignment_id, a.full_name, a.assignment_number, a.effective_start_date AS d,
          r.emp_fed_tax_rule_id, r.effective_start_date AS fed_tax_start_date,
-         row_number() OVER (PARTITION BY r.emp_fed_tax_rule_id ORDER BY a.effective_start_date, a.assignment_id) AS attempt
+         rank() OVER (PARTITION BY r.emp_fed_tax_rule_id ORDER BY a.effective_start_date, a.assignment_id) AS attempt
   FROM assignments a JOIN tax_rules r ON r.assignment_id = a.assignment_id
    AND $run_date BETWEEN r.effective_start_date AND r.effective_end_date AND r.medicare_tax_exempt = 'Y'
   WHERE $run_date BETWEEN a.effective_start_date AND a.effective_end_date
@@ -135,7 +135,7 @@ FROM outcome ORDER BY full_name NULLS LAST, assignment_number NULLS LAST
 def medicare_flag_history(t: PayrollTables, p: RunParameters) -> DataFrame:
     """The tax-rule history after the updates; ``changed`` marks new or altered versions."""
     applied = update_outcomes(t, p).filter(F.col("reason").isNull()).select(
-        F.col("emp_fed_tax_rule_id").alias("u_rule"), F.col("asg_start_date").alias("d"))
+        F.col("emp_fed_tax_rule_id").alias("u_rule"), F.col("asg_start_date").alias("d")).distinct()
     rules = t.tax_rules
     rows = rules.join(applied, on=[rules["emp_fed_tax_rule_id"] == applied["u_rule"],
                                    covers(applied["d"], rules["effective_start_date"],
@@ -164,7 +164,7 @@ def medicare_flag_history(t: PayrollTables, p: RunParameters) -> DataFrame:
 
 MEDICARE_FLAG_HISTORY_SQL = f"""
 WITH {CANDIDATE_OUTCOMES_CTE},
-applied AS (SELECT emp_fed_tax_rule_id AS u_rule, d FROM outcome WHERE reason IS NULL),
+applied AS (SELECT DISTINCT emp_fed_tax_rule_id AS u_rule, d FROM outcome WHERE reason IS NULL),
 x AS (SELECT r.*, u.d FROM tax_rules r LEFT JOIN applied u ON u.u_rule = r.emp_fed_tax_rule_id
       AND u.d BETWEEN r.effective_start_date AND r.effective_end_date)
 SELECT emp_fed_tax_rule_id, effective_start_date, effective_end_date, assignment_id,

@@ -123,7 +123,9 @@ class PayrollTables:
         path = f"{self.base.rstrip('/')}/{name}.parquet"
         try:
             return self.spark.read.parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     @cached_property

@@ -3,6 +3,9 @@
 import datetime as dt
 import itertools
 
+import pytest
+
+from paygl.operators import matching
 from paygl.operators.matching import link_criteria_match
 from paygl.operators.temporal import history_gaps, history_overlaps
 
@@ -88,3 +91,15 @@ def test_history_overlaps_and_gaps_against_brute_force(spark):
             exp_g.add((k, max(earlier) + dt.timedelta(days=1), s - dt.timedelta(days=1)))
     assert got_g == exp_g
     assert exp_g and exp_o
+
+
+def test_ledger_check_runs_even_for_a_count(spark):
+    ledger = spark.createDataFrame([("1234567", "CO", None, "N"), ("1234567", "MB", None, "N"), ("7654321", "CO", None, "N")],
+                                   "account_nbr string, chart_cd string, fringe_account_nbr string, inactive_flag string")
+    rows = spark.createDataFrame([("7654321",), ("1234567",)], "account string")
+    checked = matching.strict_chart_lookup(rows, ledger, "account", "chart")
+    assert matching.strict_chart_lookup(rows.limit(1), ledger, "account", "chart").count() == 1
+    with pytest.raises(Exception, match="has 2 active ledger rows"):
+        checked.count()
+    ambiguous = {r.account_nbr: r.ambiguous for r in matching.resolved_ledger(ledger).collect()}
+    assert ambiguous == {"1234567": True, "7654321": False}
