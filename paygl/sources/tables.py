@@ -82,6 +82,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "gl_accounts": _schema(
         ("account_nbr", STR), ("chart_cd", STR), ("fringe_account_nbr", STR),
         ("inactive_flag", STR)),
+    "settings": _schema(("global_name", STR), ("global_value", STR), *DATED),
+    "payrolls": _schema(("payroll_id", LONG), ("payroll_name", STR), *DATED),
+    "pay_periods": _schema(("payroll_id", LONG), ("start_date", DATE), ("end_date", DATE)),
+    "assessment_rates": _schema(("assignment_id", LONG), ("rate_code", LONG), ("rate", RATE), *DATED),
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
@@ -175,3 +179,19 @@ class PayrollTables:
     @cached_property
     def gl_accounts(self) -> DataFrame:
         return self.table("gl_accounts")
+
+    @cached_property
+    def settings(self) -> DataFrame:
+        return self.table("settings")
+
+    @cached_property
+    def payrolls(self) -> DataFrame:
+        return self.table("payrolls")
+
+    @cached_property
+    def pay_periods(self) -> DataFrame:
+        return self.table("pay_periods")
+
+    @cached_property
+    def assessment_rates(self) -> DataFrame:
+        return self.table("assessment_rates")
