@@ -22,13 +22,13 @@ class EliasFano(NamedTuple):
         n, top = len(values), int(values[-1]) if len(values) else 0
         low_bits = max(0, int(top // max(1, n)).bit_length() - 1)
         low = values & ((1 << low_bits) - 1)
-        bits = (low[:, None] >> np.arange(low_bits)) & 1
+        parts = [np.packbits(((low[i:i + 4096, None] >> np.arange(low_bits)) & 1).astype(np.uint8).ravel(), bitorder="little")
+                 for i in range(0, n, 4096)]  # 4096 values fill whole bytes
         high = np.zeros(-(-((top >> low_bits) + n + 1) // 64) * 64, np.uint8)
         high[(values >> low_bits) + np.arange(n)] = 1
         words = np.packbits(high, bitorder="little").view(np.uint64)
         ones = np.append(0, np.cumsum(np.bitwise_count(words), dtype=np.int64)).astype(np.uint32)
-        return cls(n, low_bits, np.append(np.packbits(bits.astype(np.uint8).ravel(), bitorder="little"), np.zeros(8, np.uint8)),
-                   words, ones)
+        return cls(n, low_bits, np.concatenate([*parts, np.zeros(8, np.uint8)]), words, ones)
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """Values at places."""

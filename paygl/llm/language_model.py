@@ -1,41 +1,42 @@
 """Log-probabilities of whole texts under a smoothed n-gram model of the corpus.
 
-Every word's count over all training texts enters the score.  Words that make up
-less than FREQUENT of the tokens, of which a corpus has ever more, stay
-distributed: each text sends its rare words to where they are counted, and gets
-back sums.  Sequences of frequent words form a trie whose size FREQUENT and
-COMMON bound, whatever the corpus.  Its levels keep sorted children and pointers
-as Elias-Fano sequences and probabilities in one byte; tasks map it into memory
-and look words up among the children of their context.
-
-A word seen after its context costs its discounted share; any other costs the
-weight that the context leaves to shorter ones.  At the end of that chain a known
-word has its discounted share of all tokens, and unknown words the discounts.
+Every word, pair and triple of words in the training texts is counted, and every
+count enters the score.  Contexts are dealt to shards by their hashes.  A block of
+texts sends each shard its distinct sequences; the shard adds up all blocks' counts
+in a trie, whose sorted children and pointers are Elias-Fano sequences, and sends
+them back.  So no task holds more than its shard and a block, whatever the corpus.
+
+A word's share after its context is its discounted count there, plus the weight
+that the discounts leave times its share after the shorter context.  At the end of
+that chain a known word has its discounted share of all tokens, and unknown words
+the discounts.
 """
 
 from __future__ import annotations
 
 import math
-import mmap
-import tempfile
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygl.llm.elias_fano import EliasFano
 from paygl.llm.shared import Workspace
-from paygl.llm.words import TextBlock, hashed_words, text_blocks
+from paygl.llm.words import TextBlock, hashed_words, mix, text_blocks, word_starts
 
-#: Least share of all tokens of a word in the trie, and of a sequence of two or three such words.
-FREQUENT = 1e-4
-COMMON = 1e-5
 DISCOUNT = 0.75
-ORDER = 3
 END = np.uint64(0x656E64)
+#: Tokens of a block, which is counted before it is sent, and of a shard.
+BLOCK_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 21
+#: Bits of a word's hash that tell it from others after the same context.
+WORD_BITS = 40
+
+MESSAGE = "home int, block long, shard int, a binary, b binary, c binary, d binary, words long"
 
 
 def text_tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -44,191 +45,178 @@ def text_tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def sequences(ids: np.ndarray, first: np.ndarray, order: int, size: int) -> np.ndarray:
-    """For each token the code of the `order` ids up to it; -1 where one is missing or from another text."""
-    place = np.arange(len(ids)) - np.repeat(first[:-1], np.diff(first))
-    code, known = np.zeros(len(ids), np.int64), place >= order - 1
-    for k in range(order - 1, -1, -1):
-        shifted = np.concatenate([np.full(min(k, len(ids)), -1), ids[:len(ids) - k]])
-        known &= shifted >= 0
-        code = code * size + shifted
-    return np.where(known, code, -1)
-
-
-def word_ids(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Places of tokens among the sorted frequent ones; -1 for others."""
-    if not len(frequent):
-        return np.full(len(tokens), -1)
-    at = np.searchsorted(frequent, tokens)
-    at[at == len(frequent)] = 0
-    return np.where(frequent[at] == tokens, at, -1)
-
-
-class Level(NamedTuple):
-    """N-grams of one length: children in order, where those of each parent begin, and quantised logarithms."""
-
-    children: EliasFano
-    pointers: EliasFano
-    probability: np.ndarray
-    backoff: np.ndarray
-    scale: tuple[float, float]
-
-
-def quantised(values: np.ndarray, scale: tuple[float, float]) -> np.ndarray:
-    return np.rint((np.clip(values, *scale) - scale[0]) / (scale[1] - scale[0]) * 255).astype(np.uint8)
-
-
-def build_levels(counts: list[tuple[np.ndarray, np.ndarray]], total: int, size: int) -> list[Level]:
-    """Trie levels from the sorted codes and counts of n-grams of each length."""
-    shares: list[np.ndarray] = []
-    for order, (codes, n) in enumerate(counts, 1):
-        if order == 1:
-            shares.append((n - DISCOUNT) / total)
-            continue
-        above, above_n = counts[order - 2]
-        parent = np.searchsorted(above, codes // size)
-        left = 1 - np.bincount(parent, n - DISCOUNT, len(above)) / above_n
-        lower = np.searchsorted(above, codes % size ** (order - 1))
-        shares.append((n - DISCOUNT) / above_n[parent] + left[parent] * shares[-1][lower])
-    levels = []
-    for order, (codes, n) in enumerate(counts, 1):
-        parents = counts[order - 2][0] if order > 1 else np.zeros(1, np.int64)
-        parent = np.searchsorted(parents, codes // size) if order > 1 else np.zeros(len(codes), np.int64)
-        if order < len(counts):
-            below, below_n = counts[order]
-            spent = np.bincount(np.searchsorted(codes, below // size), below_n - DISCOUNT, len(codes)) / n
-        else:
-            spent = np.zeros(len(codes))
-        probability, backoff = np.log10(shares[order - 1]), np.log10(np.maximum(1 - spent, 1e-6))
-        scale = (float(min([0, *probability, *backoff])) - 1e-9, 0.0)
-        levels.append(Level(EliasFano.of(parent * size + codes % size),
-                            EliasFano.of(np.searchsorted(parent, np.arange(len(parents) + 1))),
-                            quantised(probability, scale), quantised(backoff, scale), scale))
-    return levels
-
-
-class Trie:
-    """Levels mapped into memory from a file that vanishes with the process."""
-
-    def __init__(self, levels: list[Level], size: int):
-        def mapped(part):
-            if isinstance(part, np.ndarray) and part.size:
-                return np.frombuffer(view, part.dtype, part.size, places[id(part)])
-            return type(part)(*map(mapped, part)) if isinstance(part, EliasFano | Level) else part
-
-        places: dict[int, int] = {}
-        with tempfile.TemporaryFile() as file:
-            for level in levels:
-                for array in (*level.children, *level.pointers, *level):
-                    if isinstance(array, np.ndarray):
-                        file.write(b"\0" * (-file.tell() % 8))
-                        places[id(array)] = file.tell()
-                        file.write(array.tobytes())
-            file.write(b"\0")
-            file.flush()
-            view = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        self.levels: list[Level] = [mapped(level) for level in levels]
-        self.size = size
-
-    def find(self, codes: np.ndarray, order: int) -> np.ndarray:
-        """Places of n-grams in their level, found word by word among their context's children; -1 if absent."""
-        node, found = np.zeros(len(codes), np.int64), np.ones(len(codes), bool)
-        for depth in range(order):
-            level = self.levels[depth]
-            word = codes // self.size ** (order - 1 - depth) % self.size
-            begin, end = level.pointers.at(node), level.pointers.at(node + 1)
-            at = level.children.successor(node * self.size + word, begin, end)
-            inside = found & (at < end)
-            found = np.zeros(len(codes), bool)
-            found[inside] = level.children.at(at[inside]) == (node * self.size + word)[inside]
-            node = np.where(found, at, 0)
-        return np.where(found, node, -1)
-
-    def logarithms(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """For each token its log10 probability, or for a rare one the weight that its context leaves to it."""
-        out, done = np.zeros(len(ids)), np.zeros(len(ids), bool)
-        for order in range(len(self.levels), 0, -1):
-            level = self.levels[order - 1]
-            step = (level.scale[1] - level.scale[0]) / 255
-            places = self._places(sequences(ids, first, order, self.size), order)
-            seen = ~done & (places >= 0)
-            out[seen] += level.scale[0] + step * level.probability[places[seen]]
-            done |= seen
-            if order > 1:
-                context = self.levels[order - 2]
-                step = (context.scale[1] - context.scale[0]) / 255
-                codes = np.append(-1, sequences(ids, first, order - 1, self.size)[:-1])
-                codes[first[:-1]] = -1
-                places = self._places(codes, order - 1)
-                left = ~done & (places >= 0)
-                out[left] += context.scale[0] + step * context.backoff[places[left]]
-        return out
-
-    def _places(self, codes: np.ndarray, order: int) -> np.ndarray:
-        distinct, back = np.unique(codes, return_inverse=True)
-        places = np.full(len(distinct), -1)
-        known = distinct >= 0
-        places[known] = self.find(distinct[known], order)
-        return places[back]
-
-
-def _heavy_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words that reach half the least share within a block; row 0 of each block counts all its tokens."""
+def packed(values: np.ndarray) -> bytes:
+    """Compressed 64-bit integers, with bytes of one rank side by side, as the high ones are mostly alike."""
+    planes = np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).ravel()
+
+
+def packed_words(hashes: np.ndarray) -> bytes:
+    """Compressed hashes: the distinct ones by falling frequency, then each one's place among them."""
+    distinct, place, n = np.unique(hashes.astype(np.int64), return_inverse=True, return_counts=True)
+    order = np.argsort(-n, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    table = packed(np.diff(distinct[order], prepend=0))
+    return len(table).to_bytes(8, "little") + table + packed(rank[place])
+
+
+def unpacked_words(data: bytes) -> np.ndarray:
+    end = 8 + int.from_bytes(data[:8], "little")
+    return np.cumsum(unpacked(data[8:end]))[unpacked(data[end:])]
+
+
+class Sequences(NamedTuple):
+    """Distinct pairs and triples of a block as sorted contexts and, in codes, the words after them.
+
+    The token at pairs[i] ends the pair codes[leaf[i]]; those at triples follow in leaf and parent.
+    """
+
+    contexts: np.ndarray
+    codes: np.ndarray
+    pairs: np.ndarray
+    triples: np.ndarray
+    parent: np.ndarray
+    leaf: np.ndarray
+
+
+def sequences(tokens: np.ndarray, first: np.ndarray) -> Sequences:
+    place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+    pairs, triples = np.flatnonzero(place >= 1), np.flatnonzero(place >= 2)
+    one = np.uint64(1)
+    contexts = np.concatenate([mix(tokens[pairs - 1]) & ~one, mix(mix(tokens[triples - 2]) + tokens[triples - 1]) | one])
+    contexts, parent = np.unique(contexts, return_inverse=True)
+    words = (tokens[np.concatenate([pairs, triples])] >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    codes, leaf = np.unique(parent << WORD_BITS | words, return_inverse=True)
+    return Sequences(contexts, codes, pairs, triples, parent, leaf)
+
+
+def _sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        tokens, _ = text_tokens(block)
-        words, counts = np.unique(tokens, return_counts=True)
-        heavy = counts >= FREQUENT / 2 * len(tokens)
-        yield pa.record_batch({"word": pa.array([None, *words[heavy].astype(np.int64)], pa.int64()),
-                               "n": pa.array([len(tokens), *counts[heavy]], pa.int64())})
-
-
-def _sequence_counts(frequent: np.ndarray):
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            tokens, first = text_tokens(block)
-            ids = word_ids(tokens, frequent)
-            for order in range(1, ORDER + 1):
-                codes, counts = np.unique(sequences(ids, first, order, len(frequent)), return_counts=True)
-                known = codes >= 0
-                yield pa.record_batch({"length": np.full(known.sum(), order, np.int32), "code": codes[known], "n": counts[known]})
-
-    return count
-
-
-def _text_sums(frequent: np.ndarray, counts: np.ndarray, levels: list[Level]):
-    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = Trie(levels, len(frequent))
-        for block in text_blocks(batches):
-            tokens, first = text_tokens(block)
-            ids = word_ids(tokens, frequent)
-            known = ids >= 0
-            base = np.where(known, np.log10(np.append(counts, 0)[ids] + 1.0), 0)
-            yield pa.record_batch({
-                "name": block.rows.column("name"), "doc_id": block.rows.column("doc_id"), "copies": np.ones(len(first) - 1, np.int64),
-                "n_tokens": np.diff(first), "n_known": np.add.reduceat(known, first[:-1], dtype=np.int64),
-                "base": np.add.reduceat(base, first[:-1]), "score": np.add.reduceat(trie.logarithms(ids, first), first[:-1]),
-                "unknown": np.zeros(len(first) - 1, np.int64), "new_words": np.zeros(len(first) - 1, np.int64)})
-
-    return sums
-
-
-def _rare_words(frequent: np.ndarray):
-    def rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Distinct rare words of each text with their counts, negative in held-out texts."""
-        for block in text_blocks(batches):
-            tokens, first = text_tokens(block)
-            owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            left = word_ids(tokens, frequent) < 0
-            tokens, owner = tokens[left], owner[left]
-            order = np.lexsort((tokens, owner))
-            tokens, owner = tokens[order], owner[order]
-            begins = np.flatnonzero(np.append(True, (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1]))[:len(tokens)])
-            n = np.diff(np.append(begins, len(tokens)))
-            held_out = block.rows.column("held_out").to_numpy(zero_copy_only=False)[owner[begins]]
-            yield pa.record_batch({"name": block.rows.column("name").to_numpy()[owner[begins]],
-                                   "word": tokens[begins].astype(np.int64), "n": np.where(held_out, -n, n)})
-
-    return rare
+        held_out = block.rows.column("held_out").to_numpy(zero_copy_only=False)
+        tokens = np.diff(np.searchsorted(word_starts(block), block.offsets)) + 1
+        yield pa.record_batch({"tokens": [int(tokens.sum())], "train_tokens": [int(tokens[~held_out].sum())],
+                               "train_texts": [int((~held_out).sum())]})
+
+
+def _joined_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Table]]:
+    """Tokens, lengths and rows of texts that have BLOCK_TOKENS together."""
+    parts: list[tuple[np.ndarray, np.ndarray, pa.RecordBatch]] = []
+    for block in text_blocks(batches):
+        tokens, first = text_tokens(block)
+        parts.append((tokens, np.diff(first), block.rows.select(["doc_id", "held_out"])))
+        if sum(len(x[0]) for x in parts) >= BLOCK_TOKENS:
+            yield np.concatenate([x[0] for x in parts]), np.concatenate([x[1] for x in parts]), pa.Table.from_batches([x[2] for x in parts])
+            parts = []
+    if parts:
+        yield np.concatenate([x[0] for x in parts]), np.concatenate([x[1] for x in parts]), pa.Table.from_batches([x[2] for x in parts])
+
+
+def _messages(shards: int):
+    def messages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each block its sequences by shard, and its texts, which pass through a shard unchanged."""
+        for number, (tokens, lengths, rows) in enumerate(_joined_blocks(batches)):
+            block = TaskContext.get().partitionId() << 32 | number
+            held_out = rows["held_out"].to_numpy()
+            found = sequences(tokens, np.append(0, np.cumsum(lengths)))
+            train = np.repeat(~held_out, lengths)[np.concatenate([found.pairs, found.triples])]
+            n = np.bincount(found.leaf[train], minlength=len(found.codes))
+            begins = np.searchsorted(found.codes >> WORD_BITS, np.arange(len(found.contexts) + 1))
+            shard = ((found.contexts >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+            doc_id = rows["doc_id"]
+            texts = np.stack([doc_id.fill_null(0).to_numpy(), doc_id.is_valid().to_numpy(), held_out, lengths]).astype(np.int64)
+            out = [(block % shards, block, -1, packed_words(tokens), packed(texts.ravel()), b"", b"", 0)]
+            cuts = np.searchsorted(shard, np.arange(shards + 1))
+            for k in np.flatnonzero(np.diff(cuts)).tolist():
+                a, b = cuts[k], cuts[k + 1]
+                own = slice(begins[a], begins[b])
+                out.append((k, block, k, packed(np.diff(found.contexts[a:b], prepend=np.uint64(0))), packed(np.diff(begins[a:b + 1])),
+                            packed_words(found.codes[own] & ((1 << WORD_BITS) - 1)), packed(n[own]), 0))
+            yield _rows(out)
+
+    return messages
+
+
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    fields = [x.split() for x in MESSAGE.split(", ")]
+    return pa.record_batch([pa.array(column, kinds[kind]) for column, (_, kind) in zip(zip(*rows), fields)], [x[0] for x in fields])
+
+
+def _counted(shard: pa.Table) -> pa.Table:
+    """Answers to the messages of one shard: each context's count and its distinct followers, and each sequence's count."""
+    rows = shard.to_pylist()
+    out = [tuple(x.values()) for x in rows if x["shard"] < 0]
+    asked = [x for x in rows if x["shard"] >= 0]
+    if asked:
+        keys = [np.cumsum(unpacked(x["a"]).view(np.uint64), dtype=np.uint64) for x in asked]
+        widths, n = (np.concatenate([unpacked(x[c]) for x in asked]) for c in "bd")
+        words = np.concatenate([unpacked_words(x["c"]) for x in asked])
+        contexts, rank = np.unique(np.concatenate(keys), return_inverse=True)
+        parent = np.repeat(rank, widths)
+        codes, known = parent << WORD_BITS | words, n > 0
+        leaves, leaf = np.unique(codes[known], return_inverse=True)
+        counts = np.bincount(leaf, n[known], len(leaves)).astype(np.int64)
+        begins = np.searchsorted(leaves >> WORD_BITS, np.arange(len(contexts) + 1))
+        children, pointers = EliasFano.of(leaves), EliasFano.of(begins)
+        totals = np.diff(np.append(0, np.cumsum(counts))[begins])
+        followers = np.diff(begins)
+
+        n[known] = counts[leaf]
+        others = np.flatnonzero(~known)
+        end = pointers.at(parent[others] + 1)
+        at = children.successor(codes[others], pointers.at(parent[others]), end)
+        inside = np.flatnonzero(at < end)
+        inside = inside[children.at(at[inside]) == codes[others[inside]]]
+        n[others[inside]] = counts[at[inside]]
+
+        distinct = int(((totals > 0) & (contexts & np.uint64(1) == 0)).sum())
+        c = g = 0
+        for x, own in zip(asked, keys):
+            r = rank[c:c + len(own)]
+            size = int(widths[c:c + len(own)].sum())
+            out.append((x["block"] % (1 << 31), x["block"], x["shard"], packed(totals[r]), packed(followers[r]), packed(n[g:g + size]), b"", distinct))
+            c, g, distinct = c + len(own), g + size, 0
+    return pa.Table.from_batches([_rows(out)])
+
+
+SUMS = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, unknown long, new_words long"
+
+
+def _scored(train_tokens: int, train_texts: int):
+    def score(block: pa.Table) -> pa.Table:
+        """Sums over each text of one block, from its tokens and the answers of all shards."""
+        texts, *answers = sorted(block.to_pylist(), key=lambda x: x["shard"])
+        tokens = unpacked_words(texts["a"]).view(np.uint64)
+        doc_id, valid, held_out, lengths = unpacked(texts["b"]).reshape(4, -1)
+        first = np.append(0, np.cumsum(lengths))
+        found = sequences(tokens, first)
+        totals, followers, n = (np.concatenate([np.zeros(0, np.int64), *(unpacked(x[c]) for x in answers)]) for c in "abc")
+
+        count = np.full(len(tokens), train_texts)
+        count[found.pairs - 1] = totals[found.parent[:len(found.pairs)]]
+        known = count > 0
+        share = np.where(known, (count - DISCOUNT) / max(1, train_tokens), 1.0)  # unknown words' share is put in later
+        cut = len(found.pairs)
+        for at, parent, leaf in ((found.pairs, found.parent[:cut], found.leaf[:cut]), (found.triples, found.parent[cut:], found.leaf[cut:])):
+            above = np.maximum(totals[parent], 1)
+            left = np.where(totals[parent] > 0, DISCOUNT * followers[parent] / above, 1.0)
+            share[at] = np.maximum(n[leaf] - DISCOUNT, 0) / above + left * share[at]
+        new_words = np.zeros(len(lengths), np.int64)
+        new_words[0] = sum(x["words"] for x in answers)
+        return pa.table({
+            "doc_id": pa.array(doc_id, mask=valid == 0), "held_out": held_out.astype(bool), "n_tokens": lengths,
+            "n_known": np.add.reduceat(known, first[:-1], dtype=np.int64), "base": np.add.reduceat(np.log10(count + 1.0), first[:-1]),
+            "score": np.add.reduceat(np.log10(share), first[:-1]), "unknown": np.add.reduceat(~known, first[:-1], dtype=np.int64),
+            "new_words": new_words})
+
+    return score
 
 
 def text_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -240,59 +228,24 @@ def text_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
     texts both scores are 0.
     """
     workspace = Workspace(docs.sparkSession, "language-model")
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("name"), F.col("doc_id").cast("long").alias("doc_id"), "text",
-                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = texts.where("NOT held_out").select("text")
-
-    heavy = workspace.write(training.mapInArrow(_heavy_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "heavy")
-    total = heavy.where("word IS NULL").agg(F.sum("n")).first()[0] or 0
-    found = heavy.where((F.col("word").isNotNull()) & (F.col("n") >= FREQUENT / 2 * total)).select("word").toArrow()
-    frequent = np.sort(found["word"].to_numpy().astype(np.uint64))
-
-    counted = (training.mapInArrow(_sequence_counts(frequent), "length int, code long, n long")
-               .groupBy("length", "code").agg(F.sum("n").alias("n"))
-               .where(F.col("n") >= F.when(F.col("length") == 1, 1).otherwise(max(2, COMMON * total))).toArrow())
-    length, code, n = (counted[c].to_numpy() for c in ("length", "code", "n"))
-    counts = []
-    for order in range(1, ORDER + 1):
-        own = np.flatnonzero(length == order)
-        own = own[np.argsort(code[own])]
-        counts.append((code[own], n[own]))
-    levels = build_levels([c for c in counts if len(c[0])], max(1, total), len(frequent))
-    word_counts = np.zeros(len(frequent), np.int64)
-    word_counts[counts[0][0]] = counts[0][1]
-
-    sums = "n_tokens long, n_known long, base double, score double, unknown long, new_words long"
-    local = texts.select("name", "doc_id", "text").mapInArrow(
-        _text_sums(frequent, word_counts, levels), f"name long, doc_id long, copies long, {sums}")
-    word = Window.partitionBy("word")
-    rare = (texts.select("name", "text", "held_out").mapInArrow(_rare_words(frequent), "name long, word long, n long")
-            .withColumn("c", F.sum(F.greatest("n", F.lit(0))).over(word))
-            .withColumn("place", F.row_number().over(word.orderBy("name"))))
-    times, seen = F.abs("n"), F.col("c") > 0
-    remote = rare.select(
-        "name", F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("copies"), F.lit(0).cast("long").alias("n_tokens"),
-        F.when(seen, times).otherwise(0).alias("n_known"), (times * F.log10(F.col("c") + 1.0)).alias("base"),
-        F.when(seen, times * F.log10((F.col("c") - DISCOUNT) / float(max(1, total)))).otherwise(0.0).alias("score"),
-        F.when(seen, 0).otherwise(times).alias("unknown"), (seen & (F.col("place") == 1)).cast("long").alias("new_words"))
-    columns = ["copies", *(x.split()[0] for x in sums.split(", "))]
-    scored = workspace.write(local.union(remote).groupBy("name").agg(
-        F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in columns)), "sums")
-
-    distinct = int((word_counts > 0).sum()) + (scored.agg(F.sum("new_words")).first()[0] or 0)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    sizes = texts.select("text", "held_out").mapInArrow(_sizes, "tokens long, train_tokens long, train_texts long")
+    tokens, total, train_texts = (x or 0 for x in sizes.agg(*(F.sum(c) for c in sizes.columns)).first())
+
+    messages = texts.mapInArrow(_messages(-(-tokens // SHARD_TOKENS) or 1), MESSAGE)
+    answers = messages.groupBy("home").applyInArrow(_counted, MESSAGE)
+    scored = workspace.write(answers.groupBy("block").applyInArrow(_scored(total, train_texts), SUMS), "sums")
+
+    distinct = (scored.agg(F.sum("new_words")).first()[0] or 0) + (train_texts > 0)
     unseen = math.log10(DISCOUNT * distinct / total) if total else 0.0
-    each = {c: F.col(c) / F.col("copies") for c in columns}
-    return (scored.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
-        "doc_id", "name", each["n_tokens"].cast("long").alias("n_tokens"), each["n_known"].cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (each["base"] - each["n_tokens"] * math.log10(total + distinct + 1)).alias("base_score"),
-        (each["score"] + each["unknown"] * unseen if total else F.lit(0.0)).alias("score")).drop("name"))
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
+        (F.col("score") + F.col("unknown") * unseen if total else F.lit(0.0)).alias("score"))
 
 
 def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log-probability of every document under a model of six sevenths of them."""
-    def held_out() -> Column:
-        return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
-
-    scored = text_probabilities(spark.read.parquet(f"{sf_dir}/documents.parquet"), held_out())
-    return scored.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    return text_probabilities(spark.read.parquet(f"{sf_dir}/documents.parquet"), held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
