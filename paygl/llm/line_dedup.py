@@ -25,8 +25,8 @@ from paygl.llm.words import text_blocks, word_starts
 MIN_WORDS = 25
 
 
-def passage_runs(lines: list[int], words: list[int], min_words: int) -> dict[int, tuple[int, int]]:
-    """Hash of the shortest run of lines from each line on that has enough words: its first line and the one past its last.
+def passage_runs(lines: list[int], words: list[int], min_words: int) -> dict[int, list[tuple[int, int]]]:
+    """Hash of the shortest run of lines from each line on that has enough words: for each place its first line and the one past its last.
 
     Hashes of integers and of tuples of them are the same in every Python process.
     """
@@ -38,7 +38,7 @@ def passage_runs(lines: list[int], words: list[int], min_words: int) -> dict[int
             break
         if words[begin]:
             run = tuple(x for x, n in zip(lines[begin:end], words[begin:end]) if n) if end - begin > 1 else lines[begin]
-            runs.setdefault(hash(run), (begin, end))
+            runs.setdefault(hash(run), []).append((begin, end))
         total -= words[begin]
     return runs
 
@@ -96,9 +96,10 @@ def repeated_lines(later: list[int], later_words: list[int], earlier: list[int],
         block.append(i)
         last = (i, j)
     known = passage_runs(earlier, earlier_words, min_words).keys()
-    for run, (begin, end) in passage_runs(later, later_words, min_words).items():
+    for run, places in passage_runs(later, later_words, min_words).items():
         if run in known:
-            gone.update(range(begin, end))
+            for begin, end in places:
+                gone.update(range(begin, end))
     return gone
 
 

@@ -71,6 +71,12 @@ def test_repeated_passages_go_from_later_documents_only(docs):
     assert line_dedup.repeated_lines([1, 2, 3, 4], [20] * 4, [9, 2, 3], [20] * 3, 25) == {1, 2}
 
 
+def test_every_copy_of_a_repeated_passage_goes(docs):
+    passage = prose(1, 30)
+    rows = [(1, passage), (2, f"{passage}\nown line\n{passage}\nanother line")]
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_passages(docs(rows)).collect()} == {1: passage, 2: "own line\nanother line"}
+
+
 def test_poisson_mixture_has_the_target_shares_and_is_repeatable(docs):
     rows = [(i, prose(i, 20), "large" if i % 10 else None) for i in range(3000)]
     mixed = mixture.mixed(docs(rows), {"large": 1.0, None: 1.0})
