@@ -1,14 +1,16 @@
 """Removal of passages that an earlier document already has.
 
-A passage is a run of whole lines with at least MIN_WORDS words.  Documents that
-share one are found through the hash of the shortest such run from each line on:
-common short lines alone make no candidates.  Each document is then aligned by
-patience diff with the first document that holds the run, never with all, and
-the lines of aligned common blocks go from the later one.
+A passage is a run of at least MIN_WORDS words, wherever in its lines it begins and
+ends.  Each such run holds a sample of its hashed word sequences, the same in every
+document, so only documents that share one are looked at word by word.  Those that
+share a passage are found through the hash of the shortest run from each word on.
+Each document is then aligned by patience diff with the first document that holds
+the run, never with all, and the words of common passages go from the later one.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -16,13 +18,14 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paygl.llm.shared import Workspace
-from paygl.llm.words import text_blocks, word_starts
+from paygl.llm.words import hashed_words, mix, text_blocks
 
 MIN_WORDS = 25
+WORD = re.compile(r"[^ \t-\r]+")
 
 
 def passage_runs(lines: list[int], words: list[int], min_words: int) -> dict[int, list[tuple[int, int]]]:
@@ -30,14 +33,16 @@ def passage_runs(lines: list[int], words: list[int], min_words: int) -> dict[int
 
     Hashes of integers and of tuples of them are the same in every Python process.
     """
-    runs, end, total = {}, 0, 0
+    runs, end, total, blank = {}, 0, 0, 0 in words
     for begin in range(len(lines)):
         while end < len(lines) and total < min_words:
             total, end = total + words[end], end + 1
         if total < min_words:
             break
         if words[begin]:
-            run = tuple(x for x, n in zip(lines[begin:end], words[begin:end]) if n) if end - begin > 1 else lines[begin]
+            own = lines[begin:end]
+            run = tuple(x for x, n in zip(own, words[begin:end]) if n) if blank else tuple(own)
+            run = run if end - begin > 1 else lines[begin]
             runs.setdefault(hash(run), []).append((begin, end))
         total -= words[begin]
     return runs
@@ -60,7 +65,7 @@ def patience_pairs(later: list[int], earlier: list[int]) -> list[tuple[int, int]
         chain.append(unique[n])
         n = before[n]
     aligned, bound = [], (-1, -1)
-    borders = [*chain[::-1], (len(later), len(earlier))]
+    borders = dict.fromkeys([*chain[::-1], (len(later), len(earlier))])
     for i, j in borders:
         a, b = i - 1, j - 1
         back = []
@@ -103,44 +108,109 @@ def repeated_lines(later: list[int], later_words: list[int], earlier: list[int],
     return gone
 
 
-def _described(min_words: int):
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def without_words(text: str, gone: list[int]) -> str:
+    """The text without the words at the given sorted places; lines that lose all their words go whole."""
+    spans = [m.span() for m in WORD.finditer(text)]
+    out, at, k = [], 0, 0
+    while k < len(gone):
+        first = last = gone[k]
+        while k < len(gone) and gone[k] <= last + 1:
+            last, k = gone[k], k + 1
+        begin = spans[first - 1][1] if first else 0
+        end = spans[last + 1][0] if last + 1 < len(spans) else len(text)
+        before, after = text[begin:spans[first][0]], text[spans[last][1]:end]
+        if end == len(text) or "\n" in after and first and "\n" not in before:
+            gap = after
+        elif "\n" in after:
+            gap = before[:before.rfind("\n") + 1] + after[after.index("\n") + 1:]
+        else:
+            gap = before
+        out += text[at:begin], gap
+        at = end
+    return "".join([*out, text[at:]])
+
+
+def rolled(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the sequences of width words from each word on."""
+    hashes = np.zeros(max(0, len(words) - width + 1), np.uint64)
+    for k in range(width):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[k:k + len(hashes)]
+    return mix(hashes)
+
+
+def _samples(min_words: int):
+    """Of the word sequences in each run of min_words words the one with the least hash, once where runs in a row agree."""
+    width = min_words // 2 + 1
+
+    def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            starts = word_starts(block)
-            breaks = np.flatnonzero(block.bytes == 10)
-            data = block.bytes.tobytes()
-            lines, words, runs = [], [], []
-            for a, b in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist()):
-                own = data[a:b].split(b"\n")
-                cuts = breaks[np.searchsorted(breaks, a):np.searchsorted(breaks, b)]
-                counts = np.diff(np.searchsorted(starts, np.concatenate([[a], cuts, [b]]))).tolist()
-                hashes = [xxhash.xxh3_64_intdigest(x.strip()) - (1 << 63) for x in own]
-                lines.append(hashes)
-                words.append(counts)
-                runs.append(list(passage_runs(hashes, counts, min_words)))
-            yield pa.record_batch({
-                "name": block.rows.column("name"), "doc_id": block.rows.column("doc_id"),
-                "lines": pa.array(lines, pa.list_(pa.int64())), "words": pa.array(words, pa.list_(pa.int32())),
-                "runs": pa.array(runs, pa.list_(pa.int64()))})
-
-    return describe
+            words, first = hashed_words(block)
+            n = len(words) - min_words + 1
+            if n <= 0:
+                continue
+            hashes = rolled(words, width)
+            least = hashes[:n].copy()
+            for k in range(1, min_words - width + 1):
+                np.minimum(least, hashes[k:k + n], out=least)
+            owner = np.repeat(np.arange(len(first) - 1), np.diff(first))[:n]
+            inside = np.arange(n) + min_words <= first[1:][owner]
+            least, owner = least[inside], owner[inside]
+            new = np.append(True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]))[:len(least)]
+            yield pa.record_batch({"name": block.rows.column("name").to_numpy()[owner[new]], "sample": least[new].astype(np.int64)})
+
+    return sample
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, as words are large as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 200):
+            yield batch.slice(start, 200)
+
+
+def _described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
+        words = [[xxhash.xxh32_intdigest(x) - (1 << 31) for x in WORD.findall(text)] for text in batch.column("text").to_pylist()]
+        yield pa.record_batch({"name": batch.column("name"), "doc_id": batch.column("doc_id"), "text": batch.column("text"),
+                               "words": pa.array(words, pa.list_(pa.int32()))})
+
+
+def _runs(min_words: int):
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hash of the min_words words from each word of a text on."""
+        for batch in _slices(batches):
+            lists = batch.column("words")
+            first = lists.offsets.to_numpy()
+            hashes = rolled(mix(lists.flatten().to_numpy()), min_words)
+            begins = np.arange(len(hashes)) + first[0]
+            owner = np.searchsorted(first, begins, side="right") - 1
+            inside = begins + min_words <= first[1:][owner]
+            rows = batch.select(["name", "doc_id"]).take(pa.array(owner[inside]))
+            yield pa.record_batch({"name": rows["name"], "doc_id": rows["doc_id"], "run": hashes[inside].astype(np.int64)})
+
+    return runs
 
 
 def _aligned(min_words: int):
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             names, gone = [], []
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500).to_pydict()
-                for name, *sides in zip(*(part[c] for c in ("name", "lines", "words", "first_lines", "first_words"))):
-                    if found := repeated_lines(*sides, min_words):
-                        names.append(name)
-                        gone.append(sorted(found))
+            part = batch.to_pydict()
+            for name, later, earlier in zip(part["name"], part["words"], part["first_words"]):
+                if found := repeated_lines(later, [1] * len(later), earlier, [1] * len(earlier), min_words):
+                    names.append(name)
+                    gone.append(sorted(found))
             yield pa.record_batch({"name": pa.array(names, pa.int64()), "gone": pa.array(gone, pa.list_(pa.int32()))})
 
     return align
 
 
+def _shortened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
+        texts = [without_words(text.as_py(), sorted(gone.as_py())) for text, gone in zip(batch["text"], batch["gone"])]
+        yield pa.record_batch({"name": batch["name"], "kept": pa.array(texts, pa.string())})
+
+
 def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Rows of docs without the passages that a document with a smaller doc_id has; all columns are kept.
 
@@ -150,26 +220,25 @@ def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Da
     """
     workspace = Workspace(docs.sparkSession, "line-dedup")
     name = F.xxhash64("doc_id", "text")
-    described = workspace.write(
-        docs.select(name.alias("name"), F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-            _described(min_words), "name long, doc_id long, lines array<long>, words array<int>, runs array<long>"), "lines")
-    sides = described.where(F.size("runs") > 0).dropDuplicates(["name"])
-    runs = sides.select("name", "doc_id", F.explode("runs").alias("run"))
-    first = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "name")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("run", F.col("first.name").alias("first_name")))
-    pairs = runs.join(first, "run").where("name <> first_name").select("name", "first_name").distinct()
-    firsts = sides.select(F.col("name").alias("first_name"), F.col("lines").alias("first_lines"), F.col("words").alias("first_words"))
-    gone = (pairs.join(firsts, "first_name").join(sides.select("name", "lines", "words"), "name")
-            .select("name", "lines", "words", "first_lines", "first_words")
-            .mapInArrow(_aligned(min_words), "name long, gone array<int>")
+    texts = docs.select(name.alias("name"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    same = Window.partitionBy("sample")
+    sharing = (texts.select("name", "text").mapInArrow(_samples(min_words), "name long, sample long")
+               .select("name", (F.min("name").over(same) < F.max("name").over(same)).alias("shared")).where("shared").select("name").distinct())
+    sharing = workspace.write(sharing, "sharing")
+    # Merged at any size: with a table that only a small corpus lets Spark broadcast, cost would leap as the corpus grows.
+    sides = workspace.write(texts.join(sharing.hint("merge"), "name", "left_semi").dropDuplicates(["name"]).mapInArrow(
+        _described, "name long, doc_id long, text string, words array<int>"), "words")
+    first = F.min(F.struct("doc_id", "name")).over(Window.partitionBy("run"))
+    pairs = (sides.select("name", "doc_id", "words").mapInArrow(_runs(min_words), "name long, doc_id long, run long")
+             .select("name", first["name"].alias("first_name")).where("name <> first_name").distinct())
+    firsts = sides.select(F.col("name").alias("first_name"), F.col("words").alias("first_words"))
+    gone = (pairs.join(firsts, "first_name").join(sides.select("name", "words"), "name")
+            .select("name", "words", "first_words").mapInArrow(_aligned(min_words), "name long, gone array<int>")
             .groupBy("name").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
-    gone = workspace.write(gone, "gone")
+    shortened = workspace.write(gone.join(sides.select("name", "text"), "name").mapInArrow(_shortened, "name long, kept string"), "shortened")
 
-    # Merged at any size: with a table that only a small corpus lets Spark broadcast, cost would leap as the corpus grows.
-    rows = docs.select(F.struct("*").alias("doc"), name.alias("name")).join(gone.hint("merge"), "name", "left")
-    kept = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
-    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(kept)
-    return (rows.withColumn("text", text).where("gone IS NULL OR text RLIKE '[^\\\\s]'")
+    rows = docs.select(F.struct("*").alias("doc"), name.alias("name")).join(shortened.hint("merge"), "name", "left")
+    return (rows.where("kept IS NULL OR kept RLIKE '[^\\\\s]'").withColumn("text", F.coalesce("kept", "doc.text"))
             .select(*(F.col("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns)))
 
 

@@ -77,6 +77,13 @@ def test_every_copy_of_a_repeated_passage_goes(docs):
     assert {r.doc_id: r.text for r in line_dedup.without_repeated_passages(docs(rows)).collect()} == {1: passage, 2: "own line\nanother line"}
 
 
+def test_passages_that_begin_and_end_within_lines_go(docs):
+    passage = prose(1, 20) + "\n" + prose(2, 4) + "\n" + prose(3, 20)
+    rows = [(1, f"one {passage} two\nthree"), (2, f"four\nfive {passage} six\n  seven"), (3, "eight " + " ".join(prose(1, 20).split()) + " nine")]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_passages(docs(rows)).collect()}
+    assert got == {1: rows[0][1], 2: "four\nfive six\n  seven", 3: rows[2][1]}
+
+
 def test_poisson_mixture_has_the_target_shares_and_is_repeatable(docs):
     rows = [(i, prose(i, 20), "large" if i % 10 else None) for i in range(3000)]
     mixed = mixture.mixed(docs(rows), {"large": 1.0, None: 1.0})
