@@ -1,9 +1,9 @@
 """Run parameters of the payroll jobs.
 
 A journal run covers one payroll over an inclusive date range and one run
-type.  Everything that the source system keeps as dated settings (clearing
-accounts) or as substitution variables is an explicit, frozen value here so
-that a run is reproducible and every plan built from it is deterministic.
+type.  The clock and every choice of a run are explicit, frozen values here, so
+that a run is reproducible; clearing accounts come from the dated settings
+unless they are given.
 """
 
 from __future__ import annotations
@@ -50,16 +50,29 @@ NINE_MONTH_ANNUAL_HOURS = 1560
 TWELVE_MONTH_ANNUAL_HOURS = 2080
 
 
+# The dated settings that hold clearing accounts, by the name of each account.
+CLEARING_SETTINGS = {
+    "earnings": "KFS_EARNINGS_ACCOUNT",
+    "surcharge": "KFS_SURCHARGE_ACCOUNT",
+    "fringe": "KFS_FRINGE_ACCOUNT",
+    "cpp": "KFS_CPP_ACCOUNT",
+    "nine_twelve": "KFS_912_ACCOUNT",
+    "nine_twelve_hold": "KFS_912_HOLD_ACCOUNT",
+}
+# Earnings clearing of the queries that take it as a parameter and read no settings.
+EARNINGS_CLEARING = "24620101620"
+
+
 @dataclass(frozen=True)
 class ClearingAccounts:
-    """Packed clearing addresses: 7-character account followed by 4-character object."""
+    """Packed clearing addresses (7-character account, 4-character object) that take the place of the dated settings."""
 
-    earnings: str = "24620101620"
-    surcharge: str = "24620301625"
-    fringe: str = "24620201630"
-    cpp: str = "24620401640"
-    nine_twelve: str = "24620502401"
-    nine_twelve_hold: str = "24620601650"
+    earnings: str | None = None
+    surcharge: str | None = None
+    fringe: str | None = None
+    cpp: str | None = None
+    nine_twelve: str | None = None
+    nine_twelve_hold: str | None = None
 
     @staticmethod
     def account(packed: str) -> str:
@@ -115,6 +128,10 @@ class RunParameters:
     def origin_code(self) -> str:
         return ORIGIN_CODES.get(self.payroll, "  ")
 
+    @property
+    def earnings_clearing(self) -> str:
+        return self.clearing.earnings or EARNINGS_CLEARING
+
     @property
     def fiscal_period(self) -> str:
         """'13' when the run date is in July of the fiscal year, else blanks."""
@@ -160,8 +177,8 @@ class RunParameters:
             "run_types": run_types,
             "run_types_no_unknown": run_types_no_unknown,
             "is_regular": "TRUE" if self.is_regular else "FALSE",
-            "earnings_account": q(self.clearing.account(self.clearing.earnings)),
-            "earnings_object": q(self.clearing.object(self.clearing.earnings)),
+            "earnings_account": q(self.clearing.account(self.earnings_clearing)),
+            "earnings_object": q(self.clearing.object(self.earnings_clearing)),
         }
 
 

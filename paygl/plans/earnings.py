@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paygl.functions.columns import AMOUNT, RATE, debit_positive, round_money
+from paygl.functions.columns import AMOUNT, RATE, round_money
 from paygl.operators.matching import fringe_account_lookup, resolved_ledger
 from paygl.operators.posting import TAIL_JOB, address, double_entry, posting
 from paygl.operators.temporal import covers
@@ -33,9 +33,9 @@ from paygl.params import (
     PERFORMANCE_PAY_ELEMENT,
     STATE_CLASSIFIED_GROUP,
     SURCHARGE_ELEMENTS,
-    ClearingAccounts,
     RunParameters,
 )
+from paygl.plans.clearing import Clearing
 from paygl.plans.common import (
     assignments_prefixed,
     elements_prefixed,
@@ -43,7 +43,7 @@ from paygl.plans.common import (
     query,
     run_type_matches,
 )
-from paygl.plans.extracts import nonpayroll_rows
+from paygl.plans.extracts import branch_rows
 from paygl.plans.lookups import segment_fields
 from paygl.sources.tables import PayrollTables
 
@@ -102,7 +102,7 @@ def distributed_earning_rows(t: PayrollTables, p: RunParameters) -> DataFrame:
 def nonpayroll_earning_rows(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Costed non-payroll payments as earnings: no ledger override, no partial fringe."""
     none = F.lit(None).cast("string")
-    return nonpayroll_rows(t, p).select(
+    return branch_rows(t, p, "nonpayroll").select(
         F.lit("NONPAYROLL").alias("rec_type"),
         F.col("cost_id").cast("string").alias("source_key"),
         F.col("a_assignment_id").alias("assignment_id"),
@@ -114,7 +114,7 @@ def nonpayroll_earning_rows(t: PayrollTables, p: RunParameters) -> DataFrame:
         none.alias("ledger_account"), none.alias("ledger_sub_account"),
         "cost_allocation_keyflex_id", F.lit("N").alias("partial_fringe"),
         F.lit(None).cast(RATE).alias("line_cpp_rate"), "effective_date",
-        debit_positive("costed_value", "debit_or_credit").cast(AMOUNT).alias("amount"))
+        F.col("amount").cast(AMOUNT).alias("amount"))
 
 
 def coded_earnings(t: PayrollTables, p: RunParameters) -> DataFrame:
@@ -138,8 +138,7 @@ def coded_earnings(t: PayrollTables, p: RunParameters) -> DataFrame:
     partial = (F.col("partial_fringe") == "Y") & F.col("partial_earnings_object").isNotNull()
     summer = ((F.col("element_name") == NINE_MONTH_SALARY_ELEMENT)
               & (F.col("flag_9over12") == "Y") & F.lit(p.is_summer))
-    clr = p.clearing
-    obj = F.when(summer, F.lit(clr.object(clr.nine_twelve))).when(
+    obj = F.when(summer, Clearing(t, p).object("nine_twelve")).when(
         partial, F.col("partial_earnings_object")).otherwise(F.col("s_object"))
     fr_rate = F.when(partial, F.col("partial_rate")).otherwise(F.col("fringe_rate"))
     rows = rows.select(
@@ -210,28 +209,25 @@ def earnings_coding(t: PayrollTables, p: RunParameters) -> DataFrame:
         "summer_912", "credit_branch")
 
 
-def _clearing(clr: ClearingAccounts, packed: str, document: Column, tail: str) -> Column:
-    return address(F.lit(DEFAULT_CHART), clr.account(packed), None, clr.object(packed),
-                   document, tail)
+def _clearing(clr: Clearing, name: str) -> Column:
+    return address(DEFAULT_CHART, clr.account(name), None, clr.object(name), F.col("assignment_number"), TAIL_JOB)
 
 
-def _branch_clearing(clr: ClearingAccounts) -> Column:
-    def pick(attr):
-        packed_by_branch = {"surcharge": clr.surcharge, "cpp": clr.cpp, "earnings": clr.earnings}
-        out = F.lit(None).cast("string")
-        for branch, packed in packed_by_branch.items():
-            value = clr.account(packed) if attr == "account" else clr.object(packed)
-            out = F.when(F.col("credit_branch") == branch, F.lit(value)).otherwise(out)
-        return out
-    return address(F.lit(DEFAULT_CHART), pick("account"), None, pick("object"),
-                   F.col("assignment_number"), TAIL_JOB)
+def _branch_clearing(clr: Clearing) -> Column:
+    """Surcharge, CPP or earnings clearing, as the earning's credit branch says."""
+    branch = F.col("credit_branch")
 
+    def pick(part) -> Column:
+        return F.when(branch == "surcharge", part("surcharge")).when(branch == "cpp", part("cpp")).otherwise(part("earnings"))
 
-def earning_postings(coded: DataFrame, p: RunParameters) -> DataFrame:
+    return address(DEFAULT_CHART, pick(clr.account), None, pick(clr.object), F.col("assignment_number"), TAIL_JOB)
+
+
+def earning_postings(coded: DataFrame, t: PayrollTables, p: RunParameters) -> DataFrame:
     """The earning itself: debit its account, ledger sub-account and object; credit clearing."""
     debit = address(F.col("chart"), F.col("account"), F.col("ledger_sub_account"),
                     F.col("object"), F.col("assignment_number"), TAIL_JOB)
-    credit = _branch_clearing(p.clearing)
+    credit = _branch_clearing(Clearing(t, p))
     category = F.when(F.col("credit_branch") == "earnings", F.lit("salary")).otherwise(
         F.col("credit_branch"))
     return coded.select(*posting(SECTION_EARNINGS, F.col("source_key"), 1, category, debit,
@@ -240,18 +236,17 @@ def earning_postings(coded: DataFrame, p: RunParameters) -> DataFrame:
                                  rec_type=F.col("rec_type"), element_name=F.col("element_name")))
 
 
-def fringe_postings_of(coded: DataFrame, p: RunParameters) -> DataFrame:
+def fringe_postings_of(coded: DataFrame, t: PayrollTables, p: RunParameters) -> DataFrame:
     """Fringe charge of each earning: summer 9/12 to the hold account, else the fringe account."""
-    clr = p.clearing
-    hold_acct, hold_obj = clr.account(clr.nine_twelve_hold), clr.object(clr.nine_twelve_hold)
+    clr = Clearing(t, p)
     summer = F.col("summer_912")
     debit = address(
         F.col("chart"),
-        F.when(summer, F.lit(hold_acct)).otherwise(F.col("fringe_account")),
+        F.when(summer, clr.account("nine_twelve_hold")).otherwise(F.col("fringe_account")),
         F.when(summer, F.lit(None).cast("string")).otherwise(F.col("fringe_sub_account")),
-        F.when(summer, F.lit(hold_obj)).otherwise(F.col("fringe_object")),
+        F.when(summer, clr.object("nine_twelve_hold")).otherwise(F.col("fringe_object")),
         F.col("assignment_number"), TAIL_JOB)
-    credit = _clearing(clr, clr.fringe, F.col("assignment_number"), TAIL_JOB)
+    credit = _clearing(clr, "fringe")
     rows = coded.filter(F.coalesce(F.col("fringe_amount"), F.lit(0)) != 0).filter(
         summer | F.col("fringe_account").isNotNull())
     return rows.select(*posting(SECTION_EARNINGS, F.col("source_key"), 2, "fringe", debit, credit,
@@ -265,20 +260,20 @@ def cpp_amount(c_rate: Column, base: Column) -> Column:
     return round_money(c_rate * base / 100)
 
 
-def cpp_postings_of(coded: DataFrame, p: RunParameters) -> DataFrame:
+def cpp_postings_of(coded: DataFrame, t: PayrollTables, p: RunParameters) -> DataFrame:
     """CPP assessment postings; empty unless a CPP account is configured."""
     if p.cpp_account is None:
         return coded.limit(0).select(*posting(
             SECTION_EARNINGS, F.col("source_key"), 3, "cpp", F.lit(None), F.lit(None),
             F.col("full_name"), F.col("amount"), F.col("effective_date")))
-    clr = p.clearing
+    clr = Clearing(t, p)
     acct = F.lit(p.cpp_account)
     prefix, reroute = CPP_ACCOUNT_PREFIX_REROUTE
     acct = F.when((F.col("staff_code") == "PPR") & acct.startswith(prefix),
                   F.lit(reroute)).otherwise(acct)
     obj = F.when(F.col("staff_code") == "PPR", F.col("object")).otherwise(F.col("cpp_object"))
     debit = address(F.col("chart"), acct, None, obj, F.col("assignment_number"), TAIL_JOB)
-    credit = _clearing(clr, clr.cpp, F.col("assignment_number"), TAIL_JOB)
+    credit = _clearing(clr, "cpp")
     amt = cpp_amount(F.col("cpp_rate"), F.col("amount"))
     rows = coded.filter(F.coalesce(amt, F.lit(0)) != 0)
     return rows.select(*posting(SECTION_EARNINGS, F.col("source_key"), 3, "cpp", debit, credit,
@@ -287,14 +282,14 @@ def cpp_postings_of(coded: DataFrame, p: RunParameters) -> DataFrame:
                                 element_name=F.col("element_name")))
 
 
-def cpp_fringe_postings_of(coded: DataFrame, p: RunParameters) -> DataFrame:
+def cpp_fringe_postings_of(coded: DataFrame, t: PayrollTables, p: RunParameters) -> DataFrame:
     """CPP fringe: round(unrounded fringe * CPP rate / 100) to the fringe account."""
-    clr = p.clearing
+    clr = Clearing(t, p)
     obj = F.when(F.col("staff_code") == "PPR", F.col("fringe_object")).otherwise(
         F.col("cpp_fringe_object"))
     debit = address(F.col("chart"), F.col("fringe_account"), F.col("fringe_sub_account"), obj,
                     F.col("assignment_number"), TAIL_JOB)
-    credit = _clearing(clr, clr.fringe, F.col("assignment_number"), TAIL_JOB)
+    credit = _clearing(clr, "fringe")
     amt = cpp_amount(F.col("cpp_rate"), F.col("fringe_amount"))
     rows = coded.filter((F.coalesce(amt, F.lit(0)) != 0) & F.col("fringe_account").isNotNull())
     return rows.select(*posting(SECTION_EARNINGS, F.col("source_key"), 4, "cpp", debit, credit,
@@ -303,10 +298,10 @@ def cpp_fringe_postings_of(coded: DataFrame, p: RunParameters) -> DataFrame:
                                 element_name=F.col("element_name")))
 
 
-def earnings_section(coded: DataFrame, p: RunParameters) -> DataFrame:
+def earnings_section(coded: DataFrame, t: PayrollTables, p: RunParameters) -> DataFrame:
     """All postings of the earnings section, in the common postings schema."""
-    return (earning_postings(coded, p).unionByName(fringe_postings_of(coded, p))
-            .unionByName(cpp_postings_of(coded, p)).unionByName(cpp_fringe_postings_of(coded, p)))
+    return (earning_postings(coded, t, p).unionByName(fringe_postings_of(coded, t, p))
+            .unionByName(cpp_postings_of(coded, t, p)).unionByName(cpp_fringe_postings_of(coded, t, p)))
 
 
 def exceptions_of(coded: DataFrame, p: RunParameters) -> DataFrame:
@@ -357,13 +352,13 @@ def _lines(postings: DataFrame) -> DataFrame:
 @query
 def earnings_postings(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Journal legs of each earning against earnings, surcharge or CPP clearing."""
-    return _lines(earning_postings(coded_earnings(t, p), p))
+    return _lines(earning_postings(coded_earnings(t, p), t, p))
 
 
 @query
 def fringe_postings(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Journal legs of the fringe charge on each earning."""
-    return _lines(fringe_postings_of(coded_earnings(t, p), p))
+    return _lines(fringe_postings_of(coded_earnings(t, p), t, p))
 
 
 @query
@@ -385,11 +380,11 @@ def cpp_assessment(t: PayrollTables, p: RunParameters) -> DataFrame:
 @query
 def cpp_fringe_postings(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Journal legs of the CPP fringe on each earning."""
-    return _lines(cpp_fringe_postings_of(coded_earnings(t, p), p))
+    return _lines(cpp_fringe_postings_of(coded_earnings(t, p), t, p))
 
 
 @query
 def summer_nine_twelve_postings(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Journal legs of summer 9/12 earnings (9/12 object) and their fringe (hold account)."""
     coded = coded_earnings(t, p).filter(F.col("summer_912"))
-    return _lines(earning_postings(coded, p).unionByName(fringe_postings_of(coded, p)))
+    return _lines(earning_postings(coded, t, p).unionByName(fringe_postings_of(coded, t, p)))

@@ -86,56 +86,94 @@ def _costing(p: RunParameters, run_type: bool = True, payroll: bool = True) -> C
     return cond
 
 
-def regular_deduction_rows(t: PayrollTables, p: RunParameters) -> DataFrame:
-    """Costed employee-deduction rows of the run type not returned through a balance adjustment."""
-    return period_base(t, p).filter(
-        _costing(p) & F.col("has_allocation") & ~F.col("adjusted")
-        & _ee_or_adjust(F.col("classification_id"), F.col("element_name")))
+def _returned(p: RunParameters) -> Column:
+    """Employee deductions that a balance adjustment returned (regular runs only)."""
+    return (F.lit(p.is_regular) & _costing(p, run_type=False) & F.col("has_allocation")
+            & F.col("adjusted") & F.col("classification_id").isin(*EMPLOYEE_DEDUCTION_CLASSES))
+
+
+def _any_class(p: RunParameters) -> Column:
+    """Costing rows of the run type, plus balance adjustments on regular runs, on the payroll."""
+    adjustment = (F.col("action_type") == "B") & F.lit(p.is_regular) & (F.col("action_payroll_id") == p.payroll)
+    return F.col("has_allocation") & (_costing(p) | adjustment)
+
+
+EMPLOYER_KEYS = ("element_name", "attribute6", "dr_account", "dr_sub_account", "dr_object",
+                 "cr_account", "cr_sub_account", "cr_object")
+RETURNED_KEYS = ("a_assignment_id", "a_assignment_number", "a_full_name", "element_name", "account", "object")
+PAYMENT_KEYS = ("cost_id", "a_assignment_id", "a_assignment_number", "a_full_name", "element_name", "job_class", "a_payroll_id",
+                "a_people_group_id", "a_ass_attribute7", "cost_allocation_keyflex_id", "effective_date", "repeat")
+
+#: What the journal takes from the period's costed rows: which rows, and the columns that tell its postings apart.
+BRANCHES = {
+    "regular": (lambda p: _costing(p) & F.col("has_allocation") & ~F.col("adjusted")
+                & _ee_or_adjust(F.col("classification_id"), F.col("element_name")), DEDUCTION_KEYS),
+    "adjusted": (_returned, DEDUCTION_KEYS),
+    "arrears": (lambda p: _any_class(p) & in_set(F.col("element_set_names"), TAX_ARREARS_SET), DEDUCTION_KEYS),
+    "third_party": (lambda p: _any_class(p) & (F.col("third_party_pay_only_flag") == "Y"), DEDUCTION_KEYS),
+    "cash": (_returned, RETURNED_KEYS),
+    "employer": (lambda p: _costing(p) & F.col("classification_id").isin(*EMPLOYER_CLASSES), EMPLOYER_KEYS),
+    "nonpayroll": (lambda p: _costing(p, payroll=False) & F.col("has_allocation") & (F.col("classification_id") == NONPAYROLL_CLASS)
+                   & ~F.col("element_name").startswith(NONPAYROLL_ADJUST_PREFIX) & (F.col("a_payroll_id") == p.payroll), PAYMENT_KEYS),
+}
+DEBIT_POSITIVE = ("employer", "nonpayroll")
+
+
+def branch_rows(t: PayrollTables, p: RunParameters, branch: str) -> DataFrame:
+    """The costed rows of a branch with their signed amount; the run's written sums of them, if there are any."""
+    if (sums := t.memo.get(("branch_sums", p))) is not None:
+        return sums.filter(F.col("branch") == branch).drop("branch")
+    sign = debit_positive if branch in DEBIT_POSITIVE else credit_positive
+    rows = period_base(t, p).filter(BRANCHES[branch][0](p)).withColumn("amount", sign("costed_value", "debit_or_credit"))
+    return with_link_addresses(rows, t) if branch == "employer" else rows
+
+
+def branch_sums(t: PayrollTables, p: RunParameters) -> DataFrame:
+    """The period's costs summed once for every branch of the journal.
+
+    A costed row is tagged with all branches that take it and repeated for
+    each; columns that a branch doesn't tell its postings apart by are NULL, so
+    its rows add up before the shuffle.  Non-payroll payments stay single rows.
+    """
+    tags = F.array_compact(F.array(*(F.when(rows(p), F.lit(name)) for name, (rows, _) in BRANCHES.items())))
+    tagged = period_base(t, p).withColumn("branch", F.explode(tags)).withColumn("repeat", F.monotonically_increasing_id())
+    branch = F.col("branch")
+    tagged = with_link_addresses(tagged, t, branch == "employer")
+    names = dict.fromkeys(c for _, keys in BRANCHES.values() for c in keys)
+    keys = [F.when(branch.isin(*(b for b, (_, own) in BRANCHES.items() if c in own)), F.col(c)).alias(c) for c in names]
+    amount = F.when(branch.isin(*DEBIT_POSITIVE), debit_positive("costed_value", "debit_or_credit")).otherwise(
+        credit_positive("costed_value", "debit_or_credit"))
+    return tagged.select("branch", *keys, amount.alias("amount")).groupBy("branch", *names).agg(
+        F.sum("amount").cast(AMOUNT).alias("amount"))
 
 
 @query
 def regular_deductions(t: PayrollTables, p: RunParameters) -> DataFrame:
     """The period's employee deductions not returned through balance adjustments, by address."""
-    rows = regular_deduction_rows(t, p)
-    return _sum_by(rows, DEDUCTION_KEYS, credit_positive("costed_value", "debit_or_credit"),
-                   source=F.lit("Reg"))
+    return _sum_by(branch_rows(t, p, "regular"), DEDUCTION_KEYS, F.col("amount"), source=F.lit("Reg"))
 
 
 def adjusted_deduction_rows(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Costed employee-deduction rows returned through a balance adjustment (regular runs only)."""
-    return period_base(t, p).filter(
-        F.lit(p.is_regular) & _costing(p, run_type=False) & F.col("has_allocation")
-        & F.col("adjusted") & F.col("classification_id").isin(*EMPLOYEE_DEDUCTION_CLASSES))
+    return period_base(t, p).filter(_returned(p))
 
 
 @query
 def adjusted_deductions(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Employee deductions that balance adjustments returned, by address, for a regular run."""
-    rows = adjusted_deduction_rows(t, p)
-    return _sum_by(rows, DEDUCTION_KEYS, credit_positive("costed_value", "debit_or_credit"),
-                   source=F.lit("Reg"))
-
-
-def _any_class_rows(t: PayrollTables, p: RunParameters) -> DataFrame:
-    """Costing rows of the run type, plus balance adjustments on regular runs, on the payroll."""
-    adjustment = (F.col("action_type") == "B") & F.lit(p.is_regular) \
-        & (F.col("action_payroll_id") == p.payroll)
-    return period_base(t, p).filter(F.col("has_allocation") & (_costing(p) | adjustment))
+    return _sum_by(branch_rows(t, p, "adjusted"), DEDUCTION_KEYS, F.col("amount"), source=F.lit("Reg"))
 
 
 @query
 def tax_arrears_deductions(t: PayrollTables, p: RunParameters) -> DataFrame:
     """The period's tax-arrears recoveries, any class, by element and ledger address."""
-    rows = _any_class_rows(t, p).filter(in_set(F.col("element_set_names"), TAX_ARREARS_SET))
-    return _sum_by(rows, DEDUCTION_KEYS, credit_positive("costed_value", "debit_or_credit"),
-                   source=F.lit("Reg"))
+    return _sum_by(branch_rows(t, p, "arrears"), DEDUCTION_KEYS, F.col("amount"), source=F.lit("Reg"))
 
 
 @query
 def third_party_checks(t: PayrollTables, p: RunParameters) -> DataFrame:
     """The period's third-party-paid deductions (garnishments, levies) by element and address."""
-    rows = _any_class_rows(t, p).filter(F.col("third_party_pay_only_flag") == "Y")
-    return _sum_by(rows, DEDUCTION_KEYS, credit_positive("costed_value", "debit_or_credit"))
+    return _sum_by(branch_rows(t, p, "third_party"), DEDUCTION_KEYS, F.col("amount"))
 
 
 def dated_double_deductions(t: PayrollTables, p: RunParameters, classes) -> DataFrame:
@@ -224,24 +262,26 @@ def deferred_net_adjustment(t: PayrollTables, p: RunParameters) -> DataFrame:
                     (eff - proc).cast(AMOUNT).alias("adjustment"))
 
 
-def employer_liability_rows(t: PayrollTables, p: RunParameters) -> DataFrame:
-    """Employer costs of the run type paired with every matching element link and its addresses."""
-    rows = period_base(t, p).filter(_costing(p) & F.col("classification_id").isin(
-        *EMPLOYER_CLASSES))
-    rows = with_matching_links(rows, t, "effective_date")
-    rows = _join_address(rows, t, "l_cost_allocation_keyflex_id", "dr_")
-    return _join_address(rows, t, "l_balancing_keyflex_id", "cr_")
-
+def with_link_addresses(rows: DataFrame, t: PayrollTables, wanted: Column | None = None) -> DataFrame:
+    """Pair costed rows with the cost and balancing addresses of every matching element link.
 
-EMPLOYER_KEYS = ("element_name", "attribute6", "dr_account", "dr_sub_account", "dr_object",
-                 "cr_account", "cr_sub_account", "cr_object")
+    With a condition, rows that don't meet it stay single and get no address.
+    """
+    links = t.element_links
+    lk = links.select(*(F.col(c).alias("l_" + c) for c in links.columns))
+    lk = F.broadcast(_join_address(_join_address(lk, t, "l_cost_allocation_keyflex_id", "dr_"), t, "l_balancing_keyflex_id", "cr_"))
+    match = [rows["element_type_id"] == lk["l_element_type_id"],
+             covers(rows["effective_date"], lk["l_effective_start_date"], lk["l_effective_end_date"]),
+             link_criteria_match(rows, lk, "a_", "l_")]
+    if wanted is None:
+        return rows.join(lk, match)
+    return rows.join(lk, [*match, wanted], "left").filter(~wanted | F.col("l_element_link_id").isNotNull())
 
 
 @query
 def employer_liabilities(t: PayrollTables, p: RunParameters) -> DataFrame:
     """The period's employer taxes and liabilities by element and link cost/balancing addresses."""
-    return _sum_by(employer_liability_rows(t, p), EMPLOYER_KEYS,
-                   debit_positive("costed_value", "debit_or_credit"))
+    return _sum_by(branch_rows(t, p, "employer"), EMPLOYER_KEYS, F.col("amount"))
 
 
 @query
@@ -281,22 +321,14 @@ def distributed_earnings(t: PayrollTables, p: RunParameters) -> DataFrame:
         F.lit("PRE_GEN").alias("source"))
 
 
-def nonpayroll_rows(t: PayrollTables, p: RunParameters) -> DataFrame:
-    """Costed non-payroll payments of the run type on assignments of the payroll."""
-    rows = period_base(t, p).filter(_costing(p, payroll=False) & F.col("has_allocation"))
-    return rows.filter((F.col("classification_id") == NONPAYROLL_CLASS)
-                       & ~F.col("element_name").startswith(NONPAYROLL_ADJUST_PREFIX)
-                       & (F.col("a_payroll_id") == p.payroll))
-
-
 @query
 def nonpayroll_earnings(t: PayrollTables, p: RunParameters) -> DataFrame:
     """The period's costed non-payroll payments, one signed row per cost."""
-    return nonpayroll_rows(t, p).select(
+    return branch_rows(t, p, "nonpayroll").select(
         "cost_id", F.col("a_assignment_number").alias("assignment_number"),
         F.col("a_full_name").alias("full_name"), "element_name", "job_class", "account",
         "sub_account", "object", "effective_date",
-        debit_positive("costed_value", "debit_or_credit").cast(AMOUNT).alias("amount"),
+        F.col("amount").cast(AMOUNT).alias("amount"),
         F.lit("NONPAYROLL").alias("source"))
 
 
@@ -306,7 +338,7 @@ CASH_KEYS = ("assignment_number", "full_name", "element_name", "job_class", "acc
 @query
 def cash_payments(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Employee deductions taken back as cash through balance adjustments (regular runs)."""
-    rows = adjusted_deduction_rows(t, p).drop("job_class")
+    rows = branch_rows(t, p, "cash").drop("job_class")
     job = t.assignments.filter(covers(F.lit(p.end_date), F.col("effective_start_date"),
                                       F.col("effective_end_date"))).select(
         F.col("assignment_id").alias("j_assignment_id"),
@@ -314,7 +346,7 @@ def cash_payments(t: PayrollTables, p: RunParameters) -> DataFrame:
     rows = rows.join(job, rows["a_assignment_id"] == job["j_assignment_id"])
     rows = rows.withColumns({"assignment_number": F.col("a_assignment_number"),
                              "full_name": F.col("a_full_name")})
-    return _sum_by(rows, CASH_KEYS, credit_positive("costed_value", "debit_or_credit"))
+    return _sum_by(rows, CASH_KEYS, F.col("amount"))
 
 
 def net_pay_action_rows(t: PayrollTables, p: RunParameters) -> DataFrame:

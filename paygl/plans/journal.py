@@ -6,29 +6,30 @@ writes it once, and feeds every output from that written table:
 
 * the fixed-width ledger feed (176, 186 and 194 character lines),
 * the three-line reconciliation record (line count and total),
-* the research-leave audit rows (replaced per run id on a rerun),
+* the research-leave audit rows,
 * the posting exceptions (missing fringe or CPP accounts, and so on),
 * the control totals per category and the gross-to-net balance check.
 
 Writing the postings first cuts the lineage of the long join plan, so a lost
-executor recomputes from the written table, not from the raw extract; all
-outputs of one run go below one run folder, and a completion marker is
-written last.
+executor recomputes from the written table, not from the raw extract.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygl.functions.columns import AMOUNT, fixed_text, minimal_number_text, round_money, zero_filled_amount
+from paygl.operators.numbering import numbered
 from paygl.operators.posting import TAIL_JOB, TAIL_SHORT, double_entry
 from paygl.params import RunParameters
 from paygl.plans import extracts as x
-from paygl.plans.common import period_base, query
+from paygl.plans.common import query
 from paygl.plans.earnings import coded_earnings, earnings_section, exceptions_of
-from paygl.plans.leave import audit_rows, leave_section, write_leave_audit
+from paygl.plans.leave import audit_rows, leave_section
 from paygl.plans.postings import (
     cash_section,
     deduction_section,
@@ -38,6 +39,7 @@ from paygl.plans.postings import (
     posting_date_value,
     third_party_section,
 )
+from paygl.sources.scratch import written
 from paygl.sources.tables import PayrollTables
 
 SECTION_THIRD_PARTY = 5
@@ -46,13 +48,18 @@ SECTION_NET = 7
 
 
 def journal_postings(t: PayrollTables, p: RunParameters) -> tuple[DataFrame, DataFrame]:
-    """(postings, exceptions) of one run: every section in the common postings schema."""
+    """(postings, exceptions) of one run: every section in the common postings schema.
+
+    The period's costs are summed once for all sections and the earnings coded
+    once; both are written, and everything else reads them from there.
+    """
+    t.shared(("branch_sums", p), lambda: written(x.branch_sums(t, p), "branch-sums"))
+    coded = t.shared(("coded_earnings", p), lambda: written(coded_earnings(t, p), "coded-earnings"))
     eff = posting_date_value(t, p)
-    coded = coded_earnings(t, p)
-    earn = earnings_section(coded, p)
+    earn = earnings_section(coded, t, p)
     ded = deduction_section(t, p, eff)
     leave_posts, leave_exc = leave_section(t, p)
-    net = net_section(net_pay_terms(t, p, earn, ded), p, eff)
+    net = net_section(net_pay_terms(t, p, earn, ded), t, p, eff)
     postings = (earn.unionByName(cash_section(t, p, eff)).unionByName(ded)
                 .unionByName(employer_section(t, p, eff))
                 .unionByName(third_party_section(t, p, eff))
@@ -109,9 +116,9 @@ def payroll_journal(t: PayrollTables, p: RunParameters) -> DataFrame:
 
 @query
 def journal_feed_file(t: PayrollTables, p: RunParameters) -> DataFrame:
-    """The fixed-width ledger feed lines with their length, in writing order."""
-    return payroll_journal.build(t, p).select(
-        *LINE_ORDER, "line_text", F.length("line_text").alias("line_length")).orderBy(*LINE_ORDER)
+    """The fixed-width ledger feed lines with their length and line number, in writing order."""
+    lines = payroll_journal.build(t, p).select(*LINE_ORDER, "line_text", F.length("line_text").alias("line_length"))
+    return numbered(lines, [*LINE_ORDER, "line_text"], lambda rows: written(rows, "feed-lines")).orderBy("line_no")
 
 
 def reconciliation_of(lines: DataFrame) -> DataFrame:
@@ -223,47 +230,48 @@ def gross_to_net_check(t: PayrollTables, p: RunParameters) -> DataFrame:
 
 def run_payroll_journal(spark: SparkSession, base: str, out_dir: str,
                         p: RunParameters | None = None, strict: bool = False) -> dict:
-    """Run the journal job for one period and write every output below ``out_dir``.
-
-    The period's costed rows are written first (``period_base``) and every
-    extract reads them from there, so the costs are scanned and joined once
-    per run.  Outputs: ``postings`` (Parquet, the written table every sink reads),
-    ``feed`` (text, in line order), ``reconciliation`` (text), ``leave_audit``
-    (Parquet partitioned by run id, replaced per run), ``exceptions`` and
-    ``control_totals`` (Parquet) and ``balance_check`` (Parquet); the
-    ``_complete`` marker says false from the start of a run to its end, so a
-    failed rerun never looks complete.  With ``strict`` an out-of-balance
-    run fails before the feed is written.  Returns the balance check row.
+    """Run the journal job for one period and publish its outputs below ``out_dir``.
+
+    Every attempt writes into a folder of its own, and one line appended to
+    ``published`` at the very end makes it the run's: a failed rerun leaves the
+    last good outputs readable through :func:`published`.  Outputs:
+    ``postings`` (Parquet, which every other output is made from), ``feed``
+    (text, in line order), ``lines`` (Parquet, the same with line numbers),
+    ``reconciliation`` (text), ``leave_audit``, ``exceptions``, ``control_totals``
+    and ``balance_check`` (Parquet).  With ``strict`` an out-of-balance run fails
+    and publishes nothing.  Returns the balance check row.
     """
     p = p or RunParameters()
     t = PayrollTables(spark, base)
     root = out_dir.rstrip("/")
+    attempt = f"attempt-{uuid.uuid4().hex}"
 
-    def mark(complete: bool) -> None:
-        spark.createDataFrame([(p.run_id, p.run_ts.isoformat(), complete)],
-                              "run_id long, run_ts string, complete boolean") \
-            .coalesce(1).write.mode("overwrite").json(f"{root}/_complete")
+    def output(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{root}/{attempt}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{root}/{attempt}/{name}")
 
-    mark(False)
-    period_base(t, p).write.mode("overwrite").parquet(f"{root}/period_base")
-    t.memo[("period_base", p)] = spark.read.parquet(f"{root}/period_base")
     postings, exceptions = journal_postings(t, p)
-    postings.write.mode("overwrite").parquet(f"{root}/postings")
-    postings = spark.read.parquet(f"{root}/postings")
-    lines = stamped_lines(postings, p)
-    totals = control_totals_of(postings, lines, x.deferred_net_adjustment.build(t, p))
-    totals.write.mode("overwrite").parquet(f"{root}/control_totals")
-    totals = spark.read.parquet(f"{root}/control_totals")
-    check = balance_check_of(totals)
-    check.write.mode("overwrite").parquet(f"{root}/balance_check")
-    result = spark.read.parquet(f"{root}/balance_check").first().asDict()
+    postings = output(postings, "postings")
+    output(exceptions, "exceptions")
+    lines = numbered(stamped_lines(postings, p), [*LINE_ORDER, "line_text"], lambda rows: output(rows, "lines"))
+    totals = output(control_totals_of(postings, lines, x.deferred_net_adjustment.build(t, p)), "control_totals")
+    result = output(balance_check_of(totals), "balance_check").first().asDict()
     if strict and not result["balanced"]:
         raise ValueError(f"journal out of balance by {result['residual']}")
-    lines.orderBy(*LINE_ORDER).select("line_text").write.mode("overwrite").text(f"{root}/feed")
-    reconciliation_of(lines).orderBy("line_no").select("text").coalesce(1) \
-        .write.mode("overwrite").text(f"{root}/reconciliation")
-    write_leave_audit(audit_rows(lines.filter(F.col("section") == SECTION_LEAVE), p),
-                      f"{root}/leave_audit", p.run_id)
-    exceptions.write.mode("overwrite").parquet(f"{root}/exceptions")
-    mark(True)
+    lines.orderBy("line_no").select("line_text").write.text(f"{root}/{attempt}/feed")
+    reconciliation_of(lines).orderBy("line_no").select("text").coalesce(1).write.text(f"{root}/{attempt}/reconciliation")
+    output(audit_rows(lines.filter(F.col("section") == SECTION_LEAVE), p), "leave_audit")
+    spark.createDataFrame([(p.run_id, attempt, time.time_ns())], PUBLISHED).coalesce(1).write.mode("append").json(f"{root}/published")
     return result
+
+
+PUBLISHED = "run_id long, attempt string, published_at long"
+
+
+def published(spark: SparkSession, out_dir: str, output: str) -> DataFrame:
+    """An output of every run below ``out_dir``, each from its last attempt that came to its end."""
+    root = out_dir.rstrip("/")
+    last = spark.read.schema(PUBLISHED).json(f"{root}/published").groupBy("run_id").agg(
+        F.max_by("attempt", "published_at").alias("attempt"))
+    paths = [f"{root}/{r.attempt}/{output}" for r in last.collect()]  # one for each run
+    return spark.read.text(paths) if output in ("feed", "reconciliation") else spark.read.parquet(*paths)

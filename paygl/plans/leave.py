@@ -4,16 +4,15 @@ A research-leave entry is a run result of the 'Research Leave' element with
 Hours, Date and Reason inputs.  Its hours times the hourly rate (annual
 salary / 1560 for nine-month salaries, / 2080 otherwise) are taken off the
 accounts that funded the employee's leave-eligible salary in the pay period
-of the leave date, pro rata to what each funding line carried, and charged to
+of the leave date (from the payroll's calendar), pro rata to what each funding line carried, and charged to
 the leave account of the employee's organisation; the fringe on each moved
 amount follows at the funding allocation's fringe rate.
 
 The pro-rata split is a window aggregate partitioned by leave entry: the
-lines of one entry are one employee's distribution lines of one month, so a
+lines of one entry are one employee's distribution lines of one pay period, so a
 partition never grows with the size of the run.  Amounts are computed exactly
 in whole cents (multiply first, divide once, round half away from zero).
-Both legs of every non-zero posting also go to an audit table, written per
-run id with dynamic partition overwrite so that a rerun replaces its rows.
+Both legs of every non-zero posting also go to the run's audit rows.
 """
 
 from __future__ import annotations
@@ -35,6 +34,7 @@ from paygl.params import (
     RunParameters,
 )
 from paygl.plans.common import assignments_prefixed, elements_prefixed, in_period, query
+from paygl.sources.scratch import written
 from paygl.sources.tables import PayrollTables
 
 SECTION_LEAVE = 6
@@ -102,26 +102,17 @@ def leave_entry_rows(t: PayrollTables, p: RunParameters) -> DataFrame:
 def with_salary_on(rows: DataFrame, t: PayrollTables) -> DataFrame:
     """Attach the salary change rows on the latest change date on or before the leave date.
 
-    All rows on that date are kept (ties repeat the entry); only approved
-    rows survive, with no fallback to an earlier change.  The latest date
-    is a grouped maximum over (assignment, leave date) pairs joined back,
-    so the work is keyed by assignment and leave date, not by entry.
+    Each change is in force until the next later date of its assignment, so
+    rows on one date all stay (ties repeat the entry); only approved rows
+    survive, with no fallback to an earlier change.
     """
-    sal = t.salary_changes.select(F.col("assignment_id").alias("s_id"),
-                                  F.col("change_date").alias("s_date"),
-                                  F.col("proposed_salary_n").alias("s_salary"),
-                                  F.col("approved").alias("s_approved"))
-    keys = rows.select(F.col("a_assignment_id").alias("k_id"),
-                       F.col("leave_date").alias("k_date")).distinct()
-    latest = (keys.join(sal, on=[keys["k_id"] == sal["s_id"], sal["s_date"] <= keys["k_date"]])
-              .groupBy("k_id", "k_date").agg(F.max("s_date").alias("k_latest")))
-    picked = latest.join(sal, on=[latest["k_id"] == sal["s_id"],
-                                  latest["k_latest"] == sal["s_date"]])
-    picked = picked.filter(F.col("s_approved") == "Y").select(
-        "k_id", "k_date", F.col("s_date").alias("salary_change_date"),
-        F.col("s_salary").alias("salary"))
-    return rows.join(picked, on=[rows["a_assignment_id"] == picked["k_id"],
-                                 rows["leave_date"] == picked["k_date"]])
+    later = Window.partitionBy("assignment_id").orderBy(F.unix_date("change_date")).rangeBetween(1, Window.unboundedFollowing)
+    sal = t.salary_changes.select(
+        F.col("assignment_id").alias("s_id"), F.col("change_date").alias("salary_change_date"),
+        F.min("change_date").over(later).alias("s_next"), F.col("proposed_salary_n").alias("salary"), F.col("approved").alias("s_approved"))
+    date = F.col("leave_date")
+    return rows.join(sal, on=[rows["a_assignment_id"] == sal["s_id"], sal["salary_change_date"] <= date,
+                              F.coalesce(date < sal["s_next"], F.lit(True))]).filter(F.col("s_approved") == "Y")
 
 
 @query
@@ -211,28 +202,51 @@ FROM s
 """
 
 
+def entries_with_periods(entries: DataFrame, t: PayrollTables, p: RunParameters) -> DataFrame:
+    """Leave entries with the payroll's pay period that holds their date; none or several stop the run.
+
+    Identical entries (a salary change repeated in the log, for example) become
+    one with a copy count, so that an entry's pro-rata window sees its lines
+    once; postings are repeated by ``copies`` later.
+    """
+    calendar = t.pay_periods.filter(F.col("payroll_id") == p.payroll).agg(
+        F.collect_list(F.struct("start_date", "end_date")).alias("calendar"))
+    entries = entries.groupBy(*ENTRY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    held = entries.crossJoin(calendar).withColumn("periods", F.filter("calendar", lambda x: covers(F.col("leave_date"), x["start_date"], x["end_date"])))
+    found = F.size("periods")
+    # The copy count ties the test to the entries that are there in the end: no filter moves it to rows that go.
+    checked = F.when((found == 1) & (F.col("copies") > 0), F.lit(True)).otherwise(F.raise_error(F.concat(
+        F.lit("leave date "), F.col("leave_date").cast("string"), F.lit(" is in "), found.cast("string"),
+        F.lit(f" pay periods of payroll {p.payroll}, expected exactly one"))).cast("boolean"))
+    return held.where(checked).select("*", F.col("periods")[0]["start_date"].alias("period_start"),
+                                      F.col("periods")[0]["end_date"].alias("period_end")).drop("calendar", "periods")
+
+
 def distributed_entries(t: PayrollTables, p: RunParameters) -> DataFrame:
-    """Leave entries paired with the leave-salary lines of their pay period.
+    """Leave entries paired with the unreversed leave-salary lines of their pay period.
 
-    Identical entry rows (a salary change repeated in the log, for example)
-    are collapsed with a copy count, so that the pro-rata window of an
-    entry sees its lines once; postings are repeated by ``copies`` later.
+    The few entries are written first: their periods bound the dates that are
+    read of the distribution lines.  The element set is tested on the element
+    version in force at the period's end.
     """
-    entries = leave_entry_rows(t, p).groupBy(*ENTRY_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies"))
-    lines = leave_salary_lines(t).select(
-        F.col("assignment_id").alias("d_assignment_id"), "pre_gen_dist_line_id",
-        "distribution_amount", "distribution_date", "period_start", "period_end",
-        F.col("e_element_name").alias("salary_name"), "gl_account", "gl_sub_account",
-        "cost_allocation_keyflex_id")
+    entries = t.shared(("leave_entries", p), lambda: written(
+        entries_with_periods(leave_entry_rows(t, p), t, p), "leave-entries"))
+    first, last = (entries.agg(x).scalar() for x in (F.min("period_start"), F.max("period_end")))
+    lines = t.distribution_lines.filter(
+        F.col("reversal_entry_flag").isNull() & covers(F.col("distribution_date"), first, last)).select(
+        F.col("assignment_id").alias("d_assignment_id"), "pre_gen_dist_line_id", "element_type_id",
+        "distribution_amount", "distribution_date", "gl_account", "gl_sub_account", "cost_allocation_keyflex_id")
     rows = entries.join(lines, on=[entries["assignment_id"] == lines["d_assignment_id"],
-                                   F.trunc(entries["leave_date"], "month") == lines["period_start"]])
+                                   covers(lines["distribution_date"], entries["period_start"], entries["period_end"])])
+    el = F.broadcast(elements_prefixed(t).filter(in_set(F.col("e_element_set_names"), LEAVE_SALARY_SET)))
+    rows = rows.join(el, on=[rows["element_type_id"] == el["e_element_type_id"],
+                             covers(rows["period_end"], el["e_effective_start_date"], el["e_effective_end_date"])])
     alloc = t.cost_allocations.select(
         F.col("cost_allocation_keyflex_id").alias("f_keyflex"),
         F.col("segment1").alias("fund_segment1"), F.col("segment2").alias("fund_segment2"),
         F.col("segment4").alias("fund_fringe_rate_text"),
         F.col("segment5").alias("fund_fringe_object"))
-    return rows.join(alloc, rows["cost_allocation_keyflex_id"] == alloc["f_keyflex"])
+    return rows.withColumn("salary_name", F.col("e_element_name")).join(alloc, rows["cost_allocation_keyflex_id"] == alloc["f_keyflex"])
 
 
 @query
@@ -374,11 +388,6 @@ def leave_audit_rows(t: PayrollTables, p: RunParameters) -> DataFrame:
     return audit_rows(double_entry(postings), p)
 
 
-def write_leave_audit(rows: DataFrame, path: str, run_id: int) -> None:
-    """Write a run's audit rows as its own partition of ``path``, replacing its earlier rows even by none."""
-    rows.drop("run_id").write.mode("overwrite").parquet(f"{path}/run_id={run_id}")
-
-
 @query
 def leave_reallocation_job(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Journal legs of the research-leave reallocation (salary and fringe)."""

@@ -10,8 +10,6 @@ grouping, never before it.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +28,7 @@ from paygl.params import (
     RunParameters,
 )
 from paygl.plans import extracts as x
+from paygl.plans.clearing import Clearing
 from paygl.plans.common import DEDUCTION_KEYS, query
 from paygl.plans.earnings import coded_earnings, earning_postings
 from paygl.sources.tables import PayrollTables
@@ -47,9 +46,9 @@ DOC_BANK = "PAYROLL-BANK05"
 DOC_NET = "PAYROLL-NETPAY"
 
 
-def posting_date_value(t: PayrollTables, p: RunParameters) -> dt.date:
-    """The effective date of summary lines (one scalar, computed by Spark)."""
-    return x.posting_date.build(t, p).first()["posting_date"]
+def posting_date_value(t: PayrollTables, p: RunParameters) -> Column:
+    """The effective date of summary lines, looked up when the plan runs."""
+    return x.posting_date.build(t, p).scalar()
 
 
 def _source_key(*cols: str) -> Column:
@@ -75,10 +74,9 @@ def cash_groups(t: PayrollTables, p: RunParameters) -> DataFrame:
 @query
 def cash_postings(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Cash-returned deductions: debit the deduction account on object 2201, credit earnings clearing."""
-    clr = p.clearing
     pos = F.col("amount") > 0
     acct, obj = F.col("account"), F.lit(PREPAID_OBJECT)
-    c_acct, c_obj = F.lit(clr.account(clr.earnings)), F.lit(clr.object(clr.earnings))
+    c_acct, c_obj = (F.lit(part(p.earnings_clearing)) for part in (p.clearing.account, p.clearing.object))
     return cash_groups(t, p).select(
         "assignment_number", "full_name", "element_name",
         F.col("account").alias("source_account"), F.col("object").alias("source_object"),
@@ -89,24 +87,24 @@ def cash_postings(t: PayrollTables, p: RunParameters) -> DataFrame:
         F.abs("amount").cast(AMOUNT).alias("amount"))
 
 
-def cash_section(t: PayrollTables, p: RunParameters, eff_date: dt.date) -> DataFrame:
+def cash_section(t: PayrollTables, p: RunParameters, eff_date: Column) -> DataFrame:
     """Journal postings of cash payments (job class dated by the end date, as the feed shows it).
 
     The chart is the cash account's own active chart, else 'CO'.
     """
-    clr = p.clearing
+    clr = Clearing(t, p)
     rows = x.cash_payments.build(t, p)
     ledger = F.broadcast(resolved_ledger(t.gl_accounts.where("inactive_flag = 'N'")).select(
         F.col("account_nbr").alias("_c_nbr"), F.col("chart_cd").alias("_c_chart")))
     rows = rows.join(ledger, rows["account"] == ledger["_c_nbr"], "left")
     debit = address(F.coalesce(F.col("_c_chart"), F.lit(DEFAULT_CHART)), F.col("account"), None,
                     PREPAID_OBJECT, F.col("assignment_number"), TAIL_JOB)
-    credit = address(DEFAULT_CHART, clr.account(clr.earnings), None, clr.object(clr.earnings),
+    credit = address(DEFAULT_CHART, clr.account("earnings"), None, clr.object("earnings"),
                      F.col("assignment_number"), TAIL_JOB)
     return rows.select(*posting(
         SECTION_CASH, _source_key("assignment_number", "element_name", "job_class", "account",
                                   "object"), 1, "salary", debit, credit, F.col("full_name"),
-        F.col("amount"), F.lit(eff_date), F.col("job_class"),
+        F.col("amount"), eff_date, F.col("job_class"),
         element_name=F.col("element_name")))
 
 
@@ -124,14 +122,13 @@ def deduction_groups(t: PayrollTables, p: RunParameters) -> DataFrame:
             .unionByName(dd.withColumn("branch", F.lit("deferred"))))
 
 
-def _deduction_routes(groups: DataFrame, p: RunParameters) -> DataFrame:
+def _deduction_routes(groups: DataFrame, clearing_account: Column, clearing_object: Column) -> DataFrame:
     """Add debit (clearing) and credit (deduction) addresses and the control category."""
-    clr = p.clearing
     cash = F.col("account") == CASH_PAYMENT_ACCOUNT
     dd = F.col("source") == "DD"
     return groups.withColumns({
-        "dr_account": F.lit(clr.account(clr.earnings)),
-        "dr_object": F.when(dd, F.lit(PREPAID_OBJECT)).otherwise(F.lit(clr.object(clr.earnings))),
+        "dr_account": clearing_account,
+        "dr_object": F.when(dd, F.lit(PREPAID_OBJECT)).otherwise(clearing_object),
         "cr_account": F.when(cash, F.lit(CASH_PAYMENT_REROUTE)).otherwise(F.col("account")),
         "cr_sub_account": F.when(cash, _null()).otherwise(F.col("sub_account")),
         "category": F.when(cash, F.lit("cash")).when(dd, F.lit("dd")).otherwise(F.lit("deduction")),
@@ -143,15 +140,16 @@ def _with_charts(rows: DataFrame, gl: DataFrame) -> DataFrame:
     return strict_chart_lookup(rows, gl, "cr_account", "cr_chart")
 
 
-def deduction_section(t: PayrollTables, p: RunParameters, eff_date: dt.date) -> DataFrame:
+def deduction_section(t: PayrollTables, p: RunParameters, eff_date: Column) -> DataFrame:
     """Postings of all deduction groups against earnings clearing, charts from the ledger.
 
     Groups that round to zero post nothing; the chart of each leg's account
     must have exactly one active ledger row or the job fails when it runs.
     """
+    clr = Clearing(t, p)
     groups = deduction_groups(t, p).withColumn("amount", round_money(F.col("amount")))
-    rows = _with_charts(_deduction_routes(groups.filter(F.col("amount") != 0), p),
-                        F.broadcast(t.gl_accounts))
+    rows = _with_charts(_deduction_routes(groups.filter(F.col("amount") != 0), clr.account("earnings"), clr.object("earnings")),
+                        t.gl_accounts)
     debit = address(F.col("dr_chart"), F.col("dr_account"), None, F.col("dr_object"),
                     DOC_DEDUCT, TAIL_SUMMARY)
     credit = address(F.col("cr_chart"), F.col("cr_account"), F.col("cr_sub_account"),
@@ -159,7 +157,7 @@ def deduction_section(t: PayrollTables, p: RunParameters, eff_date: dt.date) ->
     return rows.select(*posting(
         SECTION_DEDUCTIONS, _source_key("branch", *DEDUCTION_KEYS, "sign"), 1,
         F.col("category"), debit, credit, F.col("element_name"), F.col("amount"),
-        F.lit(eff_date), line_type=F.col("source"), element_name=F.col("element_name"),
+        eff_date, line_type=F.col("source"), element_name=F.col("element_name"),
         classification_name=F.col("classification_name")))
 
 
@@ -176,8 +174,8 @@ def deduction_journal(t: PayrollTables, p: RunParameters) -> DataFrame:
     Fails when it runs if a leg's account lacks exactly one active ledger row.
     """
     groups = x.regular_deductions.build(t, p).withColumn("amount", round_money(F.col("amount")))
-    rows = _with_charts(_deduction_routes(groups.filter(F.col("amount") != 0), p),
-                        F.broadcast(t.gl_accounts))
+    clearing = (F.lit(part(p.earnings_clearing)) for part in (p.clearing.account, p.clearing.object))
+    rows = _with_charts(_deduction_routes(groups.filter(F.col("amount") != 0), *clearing), t.gl_accounts)
     pos = F.col("amount") > 0
     legs = F.array(
         F.struct(F.lit(1).alias("leg"), F.col("dr_chart").alias("chart"),
@@ -203,7 +201,7 @@ def deduction_journal(t: PayrollTables, p: RunParameters) -> DataFrame:
 
 # Employer liabilities ------------------------------------------------------------------------
 
-def employer_section(t: PayrollTables, p: RunParameters, eff_date: dt.date) -> DataFrame:
+def employer_section(t: PayrollTables, p: RunParameters, eff_date: Column) -> DataFrame:
     """Current and deferred employer liabilities, chart 'CO', credit leg written first."""
     cur = x.employer_liabilities.build(t, p)
     cur_posts = cur.select(*posting(
@@ -213,7 +211,7 @@ def employer_section(t: PayrollTables, p: RunParameters, eff_date: dt.date) -> D
                 DOC_EMPLOYER, TAIL_SUMMARY),
         address(DEFAULT_CHART, F.col("cr_account"), F.col("cr_sub_account"), F.col("cr_object"),
                 DOC_EMPLOYER, TAIL_SUMMARY),
-        F.col("element_name"), F.col("amount"), F.lit(eff_date), credit_first=True,
+        F.col("element_name"), F.col("amount"), eff_date, credit_first=True,
         element_name=F.col("element_name")))
     dd = x.deferred_employer_liabilities.build(t, p)
     dd_posts = dd.select(*posting(
@@ -223,7 +221,7 @@ def employer_section(t: PayrollTables, p: RunParameters, eff_date: dt.date) -> D
                 DOC_EMPLOYER, TAIL_SUMMARY),
         address(DEFAULT_CHART, F.col("cr_account"), None, F.col("cr_object"), DOC_EMPLOYER,
                 TAIL_SUMMARY),
-        F.col("element_name"), F.col("amount"), F.lit(eff_date), credit_first=True,
+        F.col("element_name"), F.col("amount"), eff_date, credit_first=True,
         line_type=F.lit("DD"), element_name=F.col("element_name")))
     return cur_posts.unionByName(dd_posts)
 
@@ -236,7 +234,7 @@ def employer_postings(t: PayrollTables, p: RunParameters) -> DataFrame:
 
 # Third-party checks --------------------------------------------------------------------------
 
-def third_party_section(t: PayrollTables, p: RunParameters, eff_date: dt.date) -> DataFrame:
+def third_party_section(t: PayrollTables, p: RunParameters, eff_date: Column) -> DataFrame:
     """Third-party deductions: debit the liability (PAYROLL-TPC), credit the bank (PAYROLL-BANK05)."""
     rows = x.third_party_checks.build(t, p)
     debit = address(DEFAULT_CHART, F.col("account"), F.col("sub_account"), F.col("object"),
@@ -244,7 +242,7 @@ def third_party_section(t: PayrollTables, p: RunParameters, eff_date: dt.date) -
     credit = address(DEFAULT_CHART, BANK_ACCOUNT, None, BANK_OBJECT, DOC_BANK, TAIL_SUMMARY)
     return rows.select(*posting(
         SECTION_THIRD_PARTY, _source_key(*DEDUCTION_KEYS), 1, "third_party", debit, credit,
-        F.col("element_name"), F.col("amount"), F.lit(eff_date),
+        F.col("element_name"), F.col("amount"), eff_date,
         element_name=F.col("element_name"), classification_name=F.col("classification_name")))
 
 
@@ -302,25 +300,25 @@ def net_pay_terms(t: PayrollTables, p: RunParameters, earnings_postings: DataFra
             .withColumn("value", F.col("value").cast(AMOUNT)))
 
 
-def net_section(terms: DataFrame, p: RunParameters, eff_date: dt.date) -> DataFrame:
+def net_section(terms: DataFrame, t: PayrollTables, p: RunParameters, eff_date: Column) -> DataFrame:
     """One posting: debit earnings clearing (PAYROLL-NETPAY), credit the bank (PAYROLL-BANK05)."""
-    clr = p.clearing
+    clr = Clearing(t, p)
     total = terms.agg(F.coalesce(F.sum("value"), F.lit(0)).cast(AMOUNT).alias("amount"))
-    description = "PPE" + eff_date.strftime("%d-%b-%Y").upper()
-    debit = address(DEFAULT_CHART, clr.account(clr.earnings), None, clr.object(clr.earnings),
+    description = F.concat(F.lit("PPE"), F.upper(F.date_format(eff_date, "dd-MMM-yyyy")))
+    debit = address(DEFAULT_CHART, clr.account("earnings"), None, clr.object("earnings"),
                     DOC_NET, TAIL_SUMMARY)
     credit = address(DEFAULT_CHART, BANK_ACCOUNT, None, BANK_OBJECT, DOC_BANK, TAIL_SUMMARY)
     return total.select(*posting(SECTION_NET, F.lit("net"), 1, "net", debit, credit,
-                                 F.lit(description), F.col("amount"), F.lit(eff_date)))
+                                 description, F.col("amount"), eff_date))
 
 
 @query
 def net_pay_posting(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Journal legs of net pay, from earnings clearing to the bank."""
     eff = posting_date_value(t, p)
-    earn = earning_postings(coded_earnings(t, p), p)
+    earn = earning_postings(coded_earnings(t, p), t, p)
     ded = deduction_section(t, p, eff)
-    return double_entry(net_section(net_pay_terms(t, p, earn, ded), p, eff))
+    return double_entry(net_section(net_pay_terms(t, p, earn, ded), t, p, eff))
 
 
 # Reference SQL -------------------------------------------------------------------------------

@@ -24,6 +24,7 @@ from paygl.operators.temporal import END, START, covers, snapshot
 from paygl.params import (
     CASH_PAYMENT_ACCOUNT,
     CASH_PAYMENT_REROUTE,
+    CLEARING_SETTINGS,
     EMPLOYEE_DEDUCTION_CLASSES,
     PERFORMANCE_PAY_ELEMENT,
     RunParameters,
@@ -34,15 +35,6 @@ from paygl.sources.tables import PayrollTables
 MEDICARE_ELEMENT = "Medicare EE"
 ASSESSMENT_RATE_CODE = 66
 PAY_RUN_TYPES = ("R", "Q", "V")
-# The dated settings that hold clearing accounts, by the name of their output columns.
-CLEARING_SETTINGS = {
-    "earnings": "KFS_EARNINGS_ACCOUNT",
-    "surcharge": "KFS_SURCHARGE_ACCOUNT",
-    "fringe": "KFS_FRINGE_ACCOUNT",
-    "cpp": "KFS_CPP_ACCOUNT",
-    "nine_twelve": "KFS_912_ACCOUNT",
-    "nine_twelve_hold": "KFS_912_HOLD_ACCOUNT",
-}
 
 
 def versions(dim: DataFrame, key: str, name: str, *columns: Column) -> DataFrame:

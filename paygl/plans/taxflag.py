@@ -182,17 +182,18 @@ FROM x WHERE d IS NOT NULL AND effective_start_date <> d
 
 
 def write_quoted_csv(df: DataFrame, path: str, header: tuple[str, ...]) -> int:
-    """Write ``df`` in order as one CSV file, every field quoted and embedded quotes doubled.
+    """Write ``df`` in its order as CSV part files, every field quoted and embedded quotes doubled.
 
-    The header is written only when a row exists; dates are ISO.  Returns
-    the number of rows written.
+    The files hold the rows in the order of their names.  The header is in the
+    first one, and only when a row exists; dates are ISO and NULL is an empty
+    field.  Returns the number of rows written.
     """
     n = df.count()
-    out = df.toDF(*header)
-    (out.coalesce(1).write.mode("overwrite").option("header", n > 0).option("quoteAll", True)
-     .option("quote", '"').option("escape", '"').option("dateFormat", "yyyy-MM-dd")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    fields = [F.concat(F.lit('"'), F.replace(F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")), F.lit('"'), F.lit('""')), F.lit('"'))
+              for c in df.columns]
+    lines = df.select(F.concat_ws(",", *fields).alias("line"))
+    titles = df.sparkSession.createDataFrame([(",".join(f'"{h}"' for h in header),)] if n else [], "line string").coalesce(1)
+    titles.union(lines).write.mode("overwrite").text(path)
     return n
 
 
