@@ -253,7 +253,7 @@ def run_payroll_journal(spark: SparkSession, base: str, out_dir: str,
     postings, exceptions = journal_postings(t, p)
     postings = output(postings, "postings")
     output(exceptions, "exceptions")
-    lines = numbered(stamped_lines(postings, p), [*LINE_ORDER, "line_text"], lambda rows: output(rows, "lines"))
+    lines = output(numbered(stamped_lines(postings, p), [*LINE_ORDER, "line_text"], lambda rows: written(rows, "ordered-lines")), "lines")
     totals = output(control_totals_of(postings, lines, x.deferred_net_adjustment.build(t, p)), "control_totals")
     result = output(balance_check_of(totals), "balance_check").first().asDict()
     if strict and not result["balanced"]:

@@ -119,7 +119,7 @@ def test_quoted_csv_report(spark, scratch_dir):
         "asg_start_date date, comment string")
     path = os.path.join(scratch_dir, "csv-report")
     assert taxflag.write_quoted_csv(df, path, taxflag.REPORT_HEADER) == 1
-    text = open(glob.glob(f"{path}/part-*.csv")[0]).read().splitlines()
+    text = "".join(open(f).read() for f in sorted(glob.glob(f"{path}/part-*"))).splitlines()
     assert text[0] == '"Full Name","Asg #","Original Fed Tax Start Date","Asg Start Date","Comments"'
     assert text[1] == '"Doe, ""Jo"" Ann","100-1","2020-01-01","2024-05-01","x; "'
     assert list(csv.reader(text[1:]))[0][0] == 'Doe, "Jo" Ann'
