@@ -28,8 +28,8 @@ class Incidence:
             place, values = place[order], values[order]
         heads = np.flatnonzero(np.append(True, place[1:] != place[:-1])[:len(place)])
         totals = np.add.reduceat(values, heads) if len(heads) else np.zeros(0, np.int64)
-        place = place[heads]
-        return cls(np.searchsorted(place, np.arange(height + 1) * width), place % width, totals, width)
+        rows, columns = np.divmod(place[heads], max(width, 1))
+        return cls(np.append(0, np.cumsum(np.bincount(rows, minlength=height))), columns, totals, width)
 
     @property
     def rows(self) -> np.ndarray:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -139,7 +140,7 @@ class Aligner:
 def _flat(ids: list[list[int]], spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray, Incidence]:
     """All ids in a row, the text of each, and their incidence with the bytes of all texts."""
     counts = [len(x) for x in ids]
-    flat = np.fromiter((i for x in ids for i in x), np.int64, sum(counts))
+    flat = np.fromiter(chain.from_iterable(ids), np.int64, sum(counts))
     sizes = np.array([len(x) for x in spelled], np.int64)[flat]
     ends = np.append(0, np.cumsum(sizes))
     covered = np.arange(ends[-1])
