@@ -10,9 +10,11 @@ often.  All of it is exact at every length of text.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -20,6 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 from paygl.llm.bpe import byte_letters
 from paygl.llm.incidence import Incidence
@@ -29,7 +34,9 @@ from paygl.llm.words import text_blocks
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: Text bytes that are aligned at once.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+#: How the byte-level vocabulary's tokenizer splits texts into words before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A pair of ids with at least this share of all links has its count sent to every task: at most 1 / share pairs.
 FREQUENT_SHARE = 2.0 ** -17
 
@@ -55,40 +62,51 @@ class Aligner:
     """Both tokenizers with the bytes of their tokens."""
 
     def __init__(self, pair: TokenizerPair):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.first = Tokenizer.from_str(pair.byte_level)
-        self.first.encode_special_tokens = True
-        self.first.no_truncation()
-        self.first.no_padding()
-        self.second = SentencePieceProcessor(model_proto=pair.pieces)
         byte = {letter: i for i, letter in enumerate(byte_letters())}
-        special = self.first.get_added_tokens_decoder()
-        spelled = [self.first.id_to_token(i) for i in range(self.first.get_vocab_size())]
-        self.first_bytes = [t.encode() if i in special else bytes(map(byte.__getitem__, t)) for i, t in enumerate(spelled)]
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in json.loads(pair.byte_level)["model"]["vocab"].items()}
+        # Ids follow the order of the merges, so that they serve as ranks; special tokens are plain text.
+        self.first = Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.first_bytes = [b""] * (max(ranks.values()) + 1)
+        for spelled, i in ranks.items():
+            self.first_bytes[i] = spelled
+        self.byte_level = pair.byte_level
+        self.second = SentencePieceProcessor(model_proto=pair.pieces)
         pieces = range(self.second.get_piece_size())
         self.second_bytes = [bytes([int(self.second.id_to_piece(i)[3:5], 16)]) if self.second.is_byte(i)
                              else self.second.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
-        self.labels = [f"{i}{mark}" for i in range(max(len(spelled), len(pieces))) for mark in ",|;"]
-
-    def tokens(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of a and of b for each text; none on both sides where either's tokens don't spell a blank and the text."""
-        first = [x.ids for x in self.first.encode_batch_fast([" " + (t or "") for t in texts], add_special_tokens=False)]
+        self.sizes = [np.array([len(x) for x in spelled], np.int64) for spelled in (self.first_bytes, self.second_bytes)]
+        self.labels = [f"{i}{mark}" for i in range(max(len(self.first_bytes), len(pieces))) for mark in ",|;"]
+
+    @cached_property
+    def patient(self) -> Tokenizer:
+        """The same vocabulary in a slower library, which takes white space of any length."""
+        tokenizer = Tokenizer.from_str(self.byte_level)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def first_ids(self, text: str) -> np.ndarray:
+        try:
+            return self.first.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # its pattern gives up on a million blanks in a row
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def tokens(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[list[int]]]:
+        """Ids of a and of b for each text; none on both sides where b's tokens don't spell a blank and the text, as a's always do."""
         second = self.second.encode([t or "" for t in texts], num_threads=1)
+        first = []
         for i, text in enumerate(texts):
-            spelled = b" " + (text or "").encode()
-            if not (text and b"".join(map(self.first_bytes.__getitem__, first[i])) == spelled
-                    and b"".join(map(self.second_bytes.__getitem__, second[i])) == spelled):
-                first[i], second[i] = [], []
+            if text and b"".join(map(self.second_bytes.__getitem__, second[i])) == b" " + text.encode():
+                first.append(self.first_ids(" " + text))
+            else:
+                first.append(np.zeros(0, np.uint32))
+                second[i] = []
         return first, second
 
     def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
         """The columns of ALIGNMENT for some texts."""
         first, second = self.tokens(texts)
-        a, a_text, a_bytes = _flat(first, self.first_bytes)
-        b, b_text, b_bytes = _flat(second, self.second_bytes)
+        a, a_text, a_bytes = _flat(first, self.sizes[0])
+        b, b_text, b_bytes = _flat(second, self.sizes[1])
         overlaps = a_bytes @ b_bytes.transposed()
         rows, columns = overlaps.rows, overlaps.columns
         fresh = np.append(True, (rows[1:] != rows[:-1]) & (columns[1:] != columns[:-1]))[:len(rows)]
@@ -121,7 +139,7 @@ class Aligner:
                 "alignment": pa.array(self._spelled(first, second, (a, a_group, in_a), (b, b_group, in_b)), pa.string()),
                 "links": pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pairs)}
 
-    def _spelled(self, first: list[list[int]], second: list[list[int]], a_side: tuple, b_side: tuple) -> list[str]:
+    def _spelled(self, first: list[np.ndarray], second: list[list[int]], a_side: tuple, b_side: tuple) -> list[str]:
         """Each text's groups as a's ids, a bar and b's ids; groups part at semicolons."""
         (a, a_group, in_a), (b, b_group, in_b) = a_side, b_side
         label = np.zeros(len(a) + len(b), np.int64)
@@ -137,11 +155,12 @@ class Aligner:
         return out
 
 
-def _flat(ids: list[list[int]], spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray, Incidence]:
+def _flat(ids: list[np.ndarray] | list[list[int]], token_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, Incidence]:
     """All ids in a row, the text of each, and their incidence with the bytes of all texts."""
     counts = [len(x) for x in ids]
-    flat = np.fromiter(chain.from_iterable(ids), np.int64, sum(counts))
-    sizes = np.array([len(x) for x in spelled], np.int64)[flat]
+    flat = (np.concatenate(ids).astype(np.int64) if isinstance(ids[0], np.ndarray)
+            else np.fromiter(chain.from_iterable(ids), np.int64, sum(counts)))
+    sizes = token_sizes[flat]
     ends = np.append(0, np.cumsum(sizes))
     covered = np.arange(ends[-1])
     return flat, np.repeat(np.arange(len(ids)), counts), Incidence(ends, covered, np.ones(len(covered), np.int64), len(covered))

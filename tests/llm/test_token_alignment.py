@@ -65,6 +65,13 @@ def test_alignment_and_corpus_counts_match_all_pairs_of_tokens(spark, monkeypatc
     assert got == Counter((i % 11, *row) for i, row in enumerate(plain(texts)))
 
 
+def test_white_space_of_any_length_has_tokens():
+    aligner = token_alignment.Aligner(token_alignment.TokenizerPair.load())
+    text = "a" + " " * 1_500_000 + "b"
+    ids = aligner.tokens([text])[0][0]
+    assert b"".join(aligner.first_bytes[i] for i in ids) == b" " + text.encode()
+
+
 def test_an_empty_table_aligns_to_an_empty_one(spark):
     table = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.with_corpus_counts(token_alignment.aligned_texts(table, token_alignment.TokenizerPair.load())).count() == 0
