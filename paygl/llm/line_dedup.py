@@ -2,110 +2,76 @@
 
 A passage is a run of at least MIN_WORDS words, wherever in its lines it begins and
 ends.  Each such run holds a sample of its hashed word sequences, the same in every
-document, so only documents that share one are looked at word by word.  Those that
-share a passage are found through the hash of the shortest run from each word on.
-Each document is then aligned by patience diff with the first document that holds
-the run, never with all, and the words of common passages go from the later one.
+document, so only the runs around samples that several documents share are compared.
+Each document is aligned by patience diff with the first document that holds one of
+its runs, never with all, and the words of aligned blocks go from the later one.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import Counter
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paygl.llm.shared import Workspace
-from paygl.llm.words import hashed_words, mix, text_blocks
+from paygl.llm.words import TextBlock, hashed_words, mix, text_blocks
 
 MIN_WORDS = 25
 WORD = re.compile(r"[^ \t-\r]+")
 
 
-def passage_runs(lines: list[int], words: list[int], min_words: int) -> dict[int, list[tuple[int, int]]]:
-    """Hash of the shortest run of lines from each line on that has enough words: for each place its first line and the one past its last.
-
-    Hashes of integers and of tuples of them are the same in every Python process.
-    """
-    runs, end, total, blank = {}, 0, 0, 0 in words
-    for begin in range(len(lines)):
-        while end < len(lines) and total < min_words:
-            total, end = total + words[end], end + 1
-        if total < min_words:
-            break
-        if words[begin]:
-            own = lines[begin:end]
-            run = tuple(x for x, n in zip(own, words[begin:end]) if n) if blank else tuple(own)
-            run = run if end - begin > 1 else lines[begin]
-            runs.setdefault(hash(run), []).append((begin, end))
-        total -= words[begin]
-    return runs
-
-
-def patience_pairs(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
-    """Aligned equal lines: those unique on both sides in their longest common order, and equal lines that adjoin them."""
-    once, other = Counter(later), Counter(earlier)
-    place = {x: i for i, x in enumerate(earlier)}
-    unique = [(i, place[x]) for i, x in enumerate(later) if once[x] == 1 and other[x] == 1]
+def longest_order(places: list[int]) -> list[int]:
+    """Numbers of the longest selection of places that never steps back, by patience sorting."""
     tails: list[int] = []
     ends: list[int] = []
     before: list[int] = []
-    for n, (_, j) in enumerate(unique):
-        at = bisect_left(tails, j)
+    for n, place in enumerate(places):
+        at = bisect_right(tails, place)
         before.append(ends[at - 1] if at else -1)
-        tails[at:at + 1], ends[at:at + 1] = [j], [n]
+        tails[at:at + 1], ends[at:at + 1] = [place], [n]
     chain, n = [], ends[-1] if ends else -1
     while n >= 0:
-        chain.append(unique[n])
+        chain.append(n)
         n = before[n]
-    aligned, bound = [], (-1, -1)
-    borders = dict.fromkeys([*chain[::-1], (len(later), len(earlier))])
-    for i, j in borders:
-        a, b = i - 1, j - 1
-        back = []
-        while a > bound[0] and b > bound[1] and later[a] == earlier[b]:
-            back.append((a, b))
-            a, b = a - 1, b - 1
-        aligned += back[::-1]
-        if i == len(later):
-            break
-        aligned.append((i, j))
-        while i + 1 < len(later) and j + 1 < len(earlier) and later[i + 1] == earlier[j + 1] and (i + 1, j + 1) not in borders:
-            i, j = i + 1, j + 1
-            aligned.append((i, j))
-        bound = (i, j)
-    return aligned
-
-
-def repeated_lines(later: list[int], later_words: list[int], earlier: list[int], earlier_words: list[int],
-                   min_words: int) -> set[int]:
-    """Lines of the later document within passages that the earlier one has.
-
-    Aligned blocks go first; passages that alignment leaves out, because they
-    moved or repeat, are found by their runs.
+    return chain[::-1]
+
+
+def aligned_blocks(later: np.ndarray, earlier: np.ndarray) -> list[tuple[int, int]]:
+    """Blocks of the later text's runs that the earlier text has, each its first run and the one past its last.
+
+    Runs are given as hashes.  Equal runs meet in the order in which they occur, and
+    neighbours that stay neighbours form a block.  Blocks in the longest common
+    order are aligned; the others, which moved or repeat, are aligned again.
     """
-    gone: set[int] = set()
-    block: list[int] = []
-    last = (-2, -2)
-    for i, j in [*patience_pairs(later, earlier), (-9, -9)]:
-        if (i - 1, j - 1) != last:
-            if sum(later_words[x] for x in block) >= min_words:
-                gone.update(block)
-            block = []
-        block.append(i)
-        last = (i, j)
-    known = passage_runs(earlier, earlier_words, min_words).keys()
-    for run, places in passage_runs(later, later_words, min_words).items():
-        if run in known:
-            for begin, end in places:
-                gone.update(range(begin, end))
-    return gone
+    order = np.argsort(earlier, kind="stable")
+    known = earlier[order]
+    left = np.flatnonzero(np.isin(later, known))
+    found = []
+    while len(left):
+        hashes = later[left]
+        begin = np.searchsorted(known, hashes)
+        count = np.searchsorted(known, hashes, side="right") - begin
+        by_hash = np.argsort(hashes, kind="stable")
+        number = np.arange(len(left))
+        heads = np.append(True, hashes[by_hash][1:] != hashes[by_hash][:-1])
+        occurrence = np.empty(len(left), np.int64)
+        occurrence[by_hash] = number - np.maximum.accumulate(np.where(heads, number, 0))
+        places = order[begin + np.minimum(occurrence, count - 1)]
+        starts = np.flatnonzero(np.append(True, (np.diff(left) != 1) | (np.diff(places) != 1)))
+        ends = np.append(starts[1:], len(left))
+        kept = np.ones(len(left), bool)
+        for block in longest_order(places[starts].tolist()):
+            a, b = int(starts[block]), int(ends[block])
+            found.append((int(left[a]), int(left[b - 1]) + 1))
+            kept[a:b] = False
+        left = left[kept]
+    return found
 
 
 def without_words(text: str, gone: list[int]) -> str:
@@ -138,77 +104,81 @@ def rolled(words: np.ndarray, width: int) -> np.ndarray:
     return mix(hashes)
 
 
-def _samples(min_words: int):
-    """Of the word sequences in each run of min_words words the one with the least hash, once where runs in a row agree."""
+class Runs(NamedTuple):
+    """All runs of some texts: their hashes, samples, and the text of each; text i has hashes[first[i]:first[i+1]]."""
+
+    hashes: np.ndarray
+    samples: np.ndarray
+    owner: np.ndarray
+    first: np.ndarray
+
+
+def runs_of(block: TextBlock, min_words: int) -> Runs:
+    """The runs of min_words words from each word on; a run's sample is the least hash of the shorter sequences in it."""
+    words, first = hashed_words(block)
+    counts = np.maximum(np.diff(first) - min_words + 1, 0)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    begins = np.append(0, np.cumsum(counts))
+    if not len(owner):
+        return Runs(np.zeros(0, np.uint64), np.zeros(0, np.uint64), owner, begins)
+    at = np.arange(len(owner)) - begins[owner] + first[owner]
     width = min_words // 2 + 1
+    short = rolled(words, width)
+    n = len(words) - min_words + 1
+    least = short[:n].copy()
+    for k in range(1, min_words - width + 1):
+        np.minimum(least, short[k:k + n], out=least)
+    return Runs(rolled(words, min_words)[at], least[at], owner, begins)
 
+
+def _samples(min_words: int):
+    """Each text's samples, once where runs in a row agree."""
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            words, first = hashed_words(block)
-            n = len(words) - min_words + 1
-            if n <= 0:
-                continue
-            hashes = rolled(words, width)
-            least = hashes[:n].copy()
-            for k in range(1, min_words - width + 1):
-                np.minimum(least, hashes[k:k + n], out=least)
-            owner = np.repeat(np.arange(len(first) - 1), np.diff(first))[:n]
-            inside = np.arange(n) + min_words <= first[1:][owner]
-            least, owner = least[inside], owner[inside]
+            runs = runs_of(block, min_words)
+            least, owner = runs.samples, runs.owner
             new = np.append(True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]))[:len(least)]
             yield pa.record_batch({"name": block.rows.column("name").to_numpy()[owner[new]], "sample": least[new].astype(np.int64)})
 
     return sample
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Few rows at a time, as words are large as Python objects."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, 200):
-            yield batch.slice(start, 200)
-
-
-def _described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(batches):
-        words = [[xxhash.xxh32_intdigest(x) - (1 << 31) for x in WORD.findall(text)] for text in batch.column("text").to_pylist()]
-        yield pa.record_batch({"name": batch.column("name"), "doc_id": batch.column("doc_id"), "text": batch.column("text"),
-                               "words": pa.array(words, pa.list_(pa.int32()))})
-
-
-def _runs(min_words: int):
-    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Hash of the min_words words from each word of a text on."""
-        for batch in _slices(batches):
-            lists = batch.column("words")
-            first = lists.offsets.to_numpy()
-            hashes = rolled(mix(lists.flatten().to_numpy()), min_words)
-            begins = np.arange(len(hashes)) + first[0]
-            owner = np.searchsorted(first, begins, side="right") - 1
-            inside = begins + min_words <= first[1:][owner]
-            rows = batch.select(["name", "doc_id"]).take(pa.array(owner[inside]))
-            yield pa.record_batch({"name": rows["name"], "doc_id": rows["doc_id"], "run": hashes[inside].astype(np.int64)})
+def _shared_runs(min_words: int):
+    """The runs around each text's shared samples."""
+    def share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            runs = runs_of(block, min_words)
+            shared = np.concatenate([np.isin(runs.samples[a:b].astype(np.int64), own) for a, b, own in zip(
+                runs.first, runs.first[1:], (x.values.to_numpy() for x in block.rows.column("samples")))])
+            rows = block.rows.select(["name", "doc_id"]).take(pa.array(runs.owner[shared]))
+            yield pa.record_batch({"name": rows["name"], "doc_id": rows["doc_id"], "run": runs.hashes[shared].astype(np.int64)})
 
-    return runs
+    return share
 
 
 def _aligned(min_words: int):
+    """Word ranges of the later texts that alignment finds in the earlier ones, as begins and ends in turn."""
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            names, gone = [], []
-            part = batch.to_pydict()
-            for name, later, earlier in zip(part["name"], part["words"], part["first_words"]):
-                if found := repeated_lines(later, [1] * len(later), earlier, [1] * len(earlier), min_words):
-                    names.append(name)
-                    gone.append(sorted(found))
-            yield pa.record_batch({"name": pa.array(names, pa.int64()), "gone": pa.array(gone, pa.list_(pa.int32()))})
+        for block in text_blocks(batches):
+            later = runs_of(block, min_words)
+            earlier = [runs_of(x, min_words).hashes for row in range(block.rows.num_rows)
+                       for x in text_blocks([block.rows.slice(row, 1)], "first_text")]
+            ranges = [[edge for a, b in aligned_blocks(later.hashes[begin:end], other) for edge in (a, b + min_words - 1)]
+                      for begin, end, other in zip(later.first, later.first[1:], earlier)]
+            yield pa.record_batch({"name": block.rows.column("name"), "ranges": pa.array(ranges, pa.list_(pa.int32()))})
 
     return align
 
 
 def _shortened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(batches):
-        texts = [without_words(text.as_py(), sorted(gone.as_py())) for text, gone in zip(batch["text"], batch["gone"])]
-        yield pa.record_batch({"name": batch["name"], "kept": pa.array(texts, pa.string())})
+    for batch in batches:
+        for start in range(0, batch.num_rows, 200):
+            part = batch.slice(start, 200)
+            texts = []
+            for text, ranges in zip(part["text"].to_pylist(), part["ranges"].to_pylist()):
+                gone = np.unique(np.concatenate([np.arange(a, b) for a, b in zip(ranges[::2], ranges[1::2])]))
+                texts.append(without_words(text, gone.tolist()))
+            yield pa.record_batch({"name": part["name"], "kept": pa.array(texts, pa.string())})
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -223,19 +193,18 @@ def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Da
     texts = docs.select(name.alias("name"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     same = Window.partitionBy("sample")
     sharing = (texts.select("name", "text").mapInArrow(_samples(min_words), "name long, sample long")
-               .select("name", (F.min("name").over(same) < F.max("name").over(same)).alias("shared")).where("shared").select("name").distinct())
-    sharing = workspace.write(sharing, "sharing")
+               .select("name", "sample", (F.min("name").over(same) < F.max("name").over(same)).alias("shared")).where("shared")
+               .groupBy("name").agg(F.collect_set("sample").alias("samples")))
     # Merged at any size: with a table that only a small corpus lets Spark broadcast, cost would leap as the corpus grows.
-    sides = workspace.write(texts.join(sharing.hint("merge"), "name", "left_semi").dropDuplicates(["name"]).mapInArrow(
-        _described, "name long, doc_id long, text string, words array<int>"), "words")
+    sides = workspace.write(texts.join(sharing.hint("merge"), "name").dropDuplicates(["name"]), "sharing")
     first = F.min(F.struct("doc_id", "name")).over(Window.partitionBy("run"))
-    pairs = (sides.select("name", "doc_id", "words").mapInArrow(_runs(min_words), "name long, doc_id long, run long")
+    pairs = (sides.mapInArrow(_shared_runs(min_words), "name long, doc_id long, run long")
              .select("name", first["name"].alias("first_name")).where("name <> first_name").distinct())
-    firsts = sides.select(F.col("name").alias("first_name"), F.col("words").alias("first_words"))
-    gone = (pairs.join(firsts, "first_name").join(sides.select("name", "words"), "name")
-            .select("name", "words", "first_words").mapInArrow(_aligned(min_words), "name long, gone array<int>")
-            .groupBy("name").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
-    shortened = workspace.write(gone.join(sides.select("name", "text"), "name").mapInArrow(_shortened, "name long, kept string"), "shortened")
+    own = sides.select("name", "text")
+    ranges = (pairs.join(own.toDF("first_name", "first_text"), "first_name").join(own, "name")
+              .mapInArrow(_aligned(min_words), "name long, ranges array<int>")
+              .where(F.size("ranges") > 0).groupBy("name").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
+    shortened = workspace.write(ranges.join(own, "name").mapInArrow(_shortened, "name long, kept string"), "shortened")
 
     rows = docs.select(F.struct("*").alias("doc"), name.alias("name")).join(shortened.hint("merge"), "name", "left")
     return (rows.where("kept IS NULL OR kept RLIKE '[^\\\\s]'").withColumn("text", F.coalesce("kept", "doc.text"))

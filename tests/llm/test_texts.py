@@ -68,7 +68,6 @@ def test_repeated_passages_go_from_later_documents_only(docs):
             (7, "short\n" + "\n".join(reversed(passage.split("\n"))))]
     got = {r.doc_id: r.text for r in line_dedup.without_repeated_passages(docs(rows)).collect()}
     assert got == {1: rows[0][1], 2: "short\nown last line", 4: rows[3][1], 5: None, 6: "", 7: rows[6][1]}
-    assert line_dedup.repeated_lines([1, 2, 3, 4], [20] * 4, [9, 2, 3], [20] * 3, 25) == {1, 2}
 
 
 def test_every_copy_of_a_repeated_passage_goes(docs):
@@ -84,6 +83,27 @@ def test_passages_that_begin_and_end_within_lines_go(docs):
     assert got == {1: rows[0][1], 2: "four\nfive six\n  seven", 3: rows[2][1]}
 
 
+def test_no_repeated_run_of_words_is_left_or_taken_too_many(docs):
+    rng = random.Random(8)
+    pieces = [prose(100 + i, rng.randint(10, 60)).split() for i in range(12)]
+    texts = [" ".join(w for _ in range(rng.randint(1, 9)) for w in rng.choice(pieces)) for _ in range(60)]
+    texts += [texts[3], texts[3], " ".join(["again"] * 400), " ".join(["again"] * 90)]
+    seen: set = set()
+    expected = {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        runs = [tuple(words[k:k + 25]) for k in range(len(words) - 24)]
+        gone = {k + j for k, run in enumerate(runs) if run in seen for j in range(25)}
+        seen.update(runs)
+        if len(gone) < len(words):
+            expected[i] = " ".join(w for k, w in enumerate(words) if k not in gone)
+    table = docs([(i, text, f"s{i}") for i, text in enumerate(texts)]).withColumnsRenamed({"source": "name"})
+    got = line_dedup.without_repeated_passages(table.union(table.where("doc_id = 0"))).collect()
+    assert {r.doc_id: " ".join(r.text.split()) for r in got} == expected and len(got) == len(expected) + 1
+    assert all(r.name == f"s{r.doc_id}" for r in got)
+    assert line_dedup.without_repeated_passages(table.limit(0)).count() == 0
+
+
 def test_poisson_mixture_has_the_target_shares_and_is_repeatable(docs):
     rows = [(i, prose(i, 20), "large" if i % 10 else None) for i in range(3000)]
     mixed = mixture.mixed(docs(rows), {"large": 1.0, None: 1.0})
