@@ -122,7 +122,7 @@ def runs_of(block: TextBlock, min_words: int) -> Runs:
     if not len(owner):
         return Runs(np.zeros(0, np.uint64), np.zeros(0, np.uint64), owner, begins)
     at = np.arange(len(owner)) - begins[owner] + first[owner]
-    width = min_words // 2 + 1
+    width = min_words // 3 + 1
     short = rolled(words, width)
     n = len(words) - min_words + 1
     least = short[:n].copy()
