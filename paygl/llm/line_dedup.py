@@ -195,11 +195,17 @@ def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Da
     sharing = (texts.select("name", "text").mapInArrow(_samples(min_words), "name long, sample long")
                .select("name", "sample", (F.min("name").over(same) < F.max("name").over(same)).alias("shared")).where("shared")
                .groupBy("name").agg(F.collect_set("sample").alias("samples")))
+    # Copies of one text meet its first copy directly, and their runs stay out of the comparison.
+    whole = texts.select("name", "doc_id", F.xxhash64("text").alias("twin"))
+    first_copy = whole.groupBy("twin").agg(F.min(F.struct("doc_id", "name"))["name"].alias("first_copy"))
+    copies = whole.join(first_copy, "twin").where("name <> first_copy").select("name", "first_copy").distinct()
+    sharing = sharing.join(copies, "name", "left")
     # Merged at any size: with a table that only a small corpus lets Spark broadcast, cost would leap as the corpus grows.
     sides = workspace.write(texts.join(sharing.hint("merge"), "name").dropDuplicates(["name"]), "sharing")
     first = F.min(F.struct("doc_id", "name")).over(Window.partitionBy("run"))
-    pairs = (sides.mapInArrow(_shared_runs(min_words), "name long, doc_id long, run long")
-             .select("name", first["name"].alias("first_name")).where("name <> first_name").distinct())
+    pairs = (sides.where("first_copy IS NULL").drop("first_copy").mapInArrow(_shared_runs(min_words), "name long, doc_id long, run long")
+             .select("name", first["name"].alias("first_name")).where("name <> first_name").distinct()
+             .union(sides.where("first_copy IS NOT NULL").select("name", "first_copy")))
     own = sides.select("name", "text")
     ranges = (pairs.join(own.toDF("first_name", "first_text"), "first_name").join(own, "name")
               .mapInArrow(_aligned(min_words), "name long, ranges array<int>")
