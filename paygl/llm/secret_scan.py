@@ -1,7 +1,7 @@
 """Spans of likely secrets in texts: known forms, and tokens that pass tests of randomness.
 
-Everything is a column expression.  A candidate token is a long run of key
-characters with a digit.  Its encoding is inferred (base 16, 32 or 64), and three
+Everything is a column expression.  A candidate token is any long run of key
+characters.  Its encoding is inferred (base 16, 32 or 64), and three
 tests ask whether it could be random: a chi-squared test of its letters against
 the encoding's alphabet, the runs of digits, capitals and small letters, and the
 correlation of neighbours.  How unlikely the number of runs would be in ordinary
@@ -23,7 +23,8 @@ KNOWN_FORMS = {
     "hex": (r"[0-9a-f]+", 0, 24),
 }
 _KEY = "A-Za-z0-9+/_=-"
-RANDOM_TOKEN = rf"(?<![{_KEY}])(?=[A-Za-z+/_=-]*[0-9])[{_KEY}]{{20,}}"
+#: Runs of 12 and more: shorter ones can't reach the evidence that a corpus of a few million tokens asks for.
+RANDOM_TOKEN = rf"(?<![{_KEY}])[{_KEY}]{{12,}}"
 #: Share of wrong finds among the random tokens, and how often neighbours in ordinary identifiers differ in kind.
 FALSE_DISCOVERIES = 0.01
 ORDINARY_CHANGES = 0.15
@@ -80,7 +81,8 @@ def evidence(token: Column) -> Column:
     distance = (changes * F.log(changes / ordinary)
                 + F.when(changes < 1, (1 - changes) * F.log((1 - changes) / (1 - ordinary))).otherwise(0.0))
     random = (uniform < 3) & (F.abs(lagged) < 3 * spread / F.sqrt(n)) & (changes > ordinary)
-    return F.when(random, (n - 1) * distance / math.log(10)).otherwise(0.0)
+    # Ordinary words have letters of one kind, or a capital first, and need no arithmetic to fail.
+    return F.when(token.rlike("^[A-Z]?[a-z]+$"), 0.0).when(random, (n - 1) * distance / math.log(10)).otherwise(0.0)
 
 
 def length_class(start: Column, end: Column) -> Column:
@@ -106,7 +108,8 @@ def with_secrets(docs: DataFrame, column: str = "text") -> DataFrame:
     """Rows of docs with `secrets`: an array of start, kind and end (code points, exclusive), by start.
 
     Kinds are those of KNOWN_FORMS and `random`, which never overlaps them.  NULL
-    counts as empty.  An earlier column of that name is replaced.
+    counts as empty.  An earlier column of that name is replaced.  Repeated
+    rows each have their spans, and an empty table gives an empty one.
     """
     text = F.coalesce(F.col(column), F.lit(""))
     tokens = F.transform(matches(text, RANDOM_TOKEN), lambda m: F.struct(
@@ -123,11 +126,11 @@ def with_secrets(docs: DataFrame, column: str = "text") -> DataFrame:
             chosen = chosen | ((token["length_class"] == size) & (token["evidence"] >= least))
         return chosen
 
-    rows = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c != "secrets"), known.alias("_known"),
-                       F.filter(tokens, significant).alias("_random"))
+    rows = docs.select(F.struct("*").alias("doc"), known.alias("known"), F.filter(tokens, significant).alias("random"))
     random = _spans(F.filter(
-        "_random", lambda t: ~F.exists("_known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))), "random")
-    return rows.withColumn("secrets", F.array_sort(F.concat("_known", random))).drop("_known", "_random")
+        "random", lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))), "random")
+    return rows.select(*(F.col(f"doc.`{c}`") for c in docs.columns if c != "secrets"),
+                       F.array_sort(F.concat("known", random)).alias("secrets"))
 
 
 def scanned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Chords between unit vectors are a metric and fall as the cosine rises, so a
 branch whose triangle inequality excludes anything nearer than the neighbours
 found so far is skipped.  The slack asked for is scaled by a factor: 1 gives exact
-results, less skips more.
+results, less skips more.  Copies of a vector are one point of a tree.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from paygl.llm.vectors import directed, matrix, unit
 SHARD_ROWS = 16384
 QUERY_ROWS = 8192
 LEAF_ROWS = 512
+#: How far rounding can shift a chord: squares are off by about 1e-15, so chords near 0 by its root.
+ROUNDING = 1e-6
 
 
 class VantageTree:
@@ -41,39 +43,37 @@ class VantageTree:
             return radius, vantage, self._node(rows[::2]), self._node(rows[1::2]), float(distance.max())
         return radius, vantage, self._node(rows[inside]), self._node(rows[~inside]), None
 
-    def nearest(self, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Chords and rows of the k nearest points to each query, leaving out the one with its own id."""
+    def nearest(self, queries: np.ndarray, k: int, factor: float) -> np.ndarray:
+        """Rows of the k nearest points to each query, nearest first and ties by row; -1 where there are fewer."""
         best, found = np.full((len(queries), k), np.inf), np.full((len(queries), k), -1)
 
         def visit(node, active: np.ndarray) -> None:
             if not len(active):
                 return
             if isinstance(node, np.ndarray):
-                distance = chords(queries[active], self.points[node])
-                distance[own[active][:, None] == ids[node][None]] = np.inf
-                every = np.concatenate([best[active], distance], axis=1)
-                rows = np.concatenate([found[active], np.broadcast_to(node, distance.shape)], axis=1)
-                # By distance, then by id; distances that differ by rounding only count as equal.
-                order = np.lexsort((np.where(rows < 0, np.iinfo(np.int64).max, ids[rows]), np.round(every, 12)), axis=1)[:, :k]
+                every = np.concatenate([best[active], chords(queries[active], self.points[node])], axis=1)
+                rows = np.concatenate([found[active], np.broadcast_to(node, (len(active), len(node)))], axis=1)
+                # Squares that differ by rounding only count as equal.
+                order = np.lexsort((rows, np.round(every ** 2, 12)), axis=1)[:, :k]
                 best[active], found[active] = (np.take_along_axis(x, order, 1) for x in (every, rows))
                 return
             radius, vantage, inner, outer, whole = node
             distance = chords(queries[active], vantage[None])[:, 0]
             if whole is not None:
-                near = distance - whole <= factor * best[active, -1] + 1e-9
+                near = distance - whole <= factor * best[active, -1] + ROUNDING
                 visit(inner, active[near])
-                near = distance - whole <= factor * best[active, -1] + 1e-9
+                near = distance - whole <= factor * best[active, -1] + ROUNDING
                 visit(outer, active[near])
                 return
             within = distance <= radius
             visit(inner, active[within])
             visit(outer, active[~within])
-            reach = np.abs(distance - radius) <= factor * best[active, -1] + 1e-9
+            reach = np.abs(distance - radius) <= factor * best[active, -1] + ROUNDING
             visit(outer, active[within & reach])
             visit(inner, active[~within & reach])
 
         visit(self.root, np.arange(len(queries)))
-        return best, found
+        return found
 
 
 def chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -81,17 +81,40 @@ def chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * (a @ b.T)))
 
 
+def distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct rows by their first places, and the places of all copies: those of the i-th are copies[begins[i]:begins[i + 1]]."""
+    whole = np.ascontiguousarray(rows + 0.0).view(f"V{rows.shape[1] * rows.itemsize}").ravel()  # -0.0 becomes 0.0
+    _, first, number = np.unique(whole, return_index=True, return_inverse=True)
+    order = np.argsort(first)
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    copies = np.argsort(rank[number], kind="stable")
+    return first[order], copies, np.append(0, np.cumsum(np.bincount(rank[number], minlength=len(first))))
+
+
 def _search(k: int, factor: float):
     def search(points: pa.Table, queries: pa.Table) -> pa.Table:
         columns = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
         if not points.num_rows or not queries.num_rows:
             return pa.table({n: pa.array([], t) for n, t in columns.items()})
+        points = points.sort_by("vec_id")
         ids, own = points["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
         rows, asked = unit(matrix(points["embedding"])), unit(matrix(queries["embedding"]))
-        _, found = VantageTree(rows).nearest(asked, own, ids, k, factor)
+        first, copies, begins = distinct_rows(rows)
+        # One more than k, as a query may find itself; each point then stands for its copies with the smallest ids.
+        found = VantageTree(rows[first]).nearest(asked, k + 1, factor)
         query, place = np.nonzero(found >= 0)
-        row = found[query, place]
-        return pa.table({"query_id": own[query], "vec_id": ids[row], "score": (asked[query] * rows[row]).sum(axis=1)})
+        point = found[query, place]
+        score = (asked[query] * rows[first[point]]).sum(axis=1)
+        size = np.minimum(begins[point + 1] - begins[point], k + 1)
+        rank = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        query, score, row = np.repeat(query, size), np.repeat(score, size), copies[np.repeat(begins[point], size) + rank]
+        other = own[query] != ids[row]
+        query, score, row = query[other], score[other], row[other]
+        order = np.lexsort((row, -score, query))
+        query, score, row = query[order], score[order], row[order]
+        near = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return pa.table({"query_id": own[query[near]], "vec_id": ids[row[near]], "score": score[near]})
 
     return search
 
@@ -101,9 +124,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, factor: fl
 
     Ties go to the smaller vec_id.  A query's own id is no candidate.  Vectors that are
     NULL, empty, zero or not finite take no part, and vectors of different lengths
-    never meet.
+    never meet.  Of rows that repeat a vec_id, that with the smallest vector counts;
+    rows without one don't.  An empty table gives an empty one.
     """
-    valid = directed(vectors).withColumn("length", F.size("embedding"))
+    valid = (directed(vectors).where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+             .withColumn("length", F.size("embedding")))
     sizes = valid.agg(F.count("*").alias("all"), F.count(F.when(is_query, 1)).alias("queries")).first()
     shards, blocks = math.ceil(sizes.all / SHARD_ROWS) or 1, math.ceil(sizes.queries / QUERY_ROWS) or 1
     points = (valid.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))

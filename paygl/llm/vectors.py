@@ -14,10 +14,16 @@ def has_direction(embedding: str = "embedding") -> Column:
     return F.coalesce((F.size(embedding) > 0) & finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
+def with_float_entries(vectors: DataFrame) -> DataFrame:
+    """The table with entries of its embedding as double, unless they are float, which takes half the room and loses nothing."""
+    if vectors.schema["embedding"].dataType.simpleString() == "array<float>":
+        return vectors
+    return vectors.withColumn("embedding", F.col("embedding").cast("array<double>"))
+
+
 def directed(vectors: DataFrame) -> DataFrame:
-    """vec_id and embedding, in double precision, of the rows whose vector has a direction."""
-    return vectors.where(has_direction()).select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    """vec_id and embedding of the rows whose vector has a direction."""
+    return with_float_entries(vectors).where(has_direction()).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

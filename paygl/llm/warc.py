@@ -191,7 +191,8 @@ def read_archives(archives: DataFrame, workspace: Workspace, payloads: bool = Tr
     including it.  Digests are compared with those in the headers.  Without
     payloads that column is NULL.
     """
-    return archives.select("path").repartition("path").mapInArrow(_reader(workspace.folder, payloads), CHUNK_SCHEMA)
+    # A number of its own keeps Spark from merging the few small rows into one task.
+    return archives.select("path").repartition(archives.count() or 1).mapInArrow(_reader(workspace.folder, payloads), CHUNK_SCHEMA)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ All texts, credentials and insults here are made up for the tests.
 import math
 import random
 import re
+from string import ascii_letters
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -130,6 +131,21 @@ def test_secrets_match_regular_expressions_and_random_tokens_are_added(docs):
     assert found[6] == []
 
 
+def test_random_keys_are_told_from_ordinary_tokens(docs):
+    # Made-up keys, the longer ones of letters only.
+    rng = random.Random(7)
+    keys = ["".join(rng.choices(letters, k=n)) for letters, n in ((ascii_letters + "0123456789+/", 24), (ascii_letters, 40), (ascii_letters, 64))]
+    plain = ["internationalisation", "IllegalArgumentException", "well-known-long-phrase", "__________________", "snake_case_identifier_name"]
+    rows = [(i, f"{word} before {word} after") for i, word in enumerate(plain * 20)] + [(1000 + i, f"put {key} there") for i, key in enumerate(keys)]
+    table = docs([*rows, rows[0]]).withColumnsRenamed({"source": "_known"}).selectExpr("*", "1 AS random", "2 AS doc", "3 AS `a.b`")
+    found = secret_scan.with_secrets(table).collect()
+    assert len(found) == len(rows) + 1 and found[0].asDict().keys() == {*table.columns, "secrets"}
+    for r in found:
+        expected = [("random", 4, 4 + len(keys[r.doc_id - 1000]))] if r.doc_id >= 1000 else []
+        assert [(s.kind, s.start, s.end) for s in r.secrets] == expected
+    assert secret_scan.with_secrets(table.limit(0)).count() == 0
+
+
 def ordered_prose(seed: int, n: int) -> str:
     """Words that mostly follow one another in a fixed order."""
     rng, at, out = random.Random(seed), seed % len(WORDS), []
