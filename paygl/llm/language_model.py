@@ -1,10 +1,11 @@
 """Log-probabilities of whole texts under a smoothed n-gram model of the corpus.
 
 Every word, pair and triple of words in the training texts is counted, and every
-count enters the score.  Contexts are dealt to shards by their hashes.  A block of
-texts sends each shard its distinct sequences; the shard adds up all blocks' counts
-in a trie, whose sorted children and pointers are Elias-Fano sequences, and sends
-them back.  So no task holds more than its shard and a block, whatever the corpus.
+count enters the score.  Sequences are dealt to shards by their first word, those
+that begin with a common word by their first two.  A block of texts sends each shard
+its distinct sequences as a small trie; the shard adds up all blocks' counts in a trie
+whose sorted children and pointers are Elias-Fano sequences, and sends them back.  So
+no task holds more than its shard and a block.
 
 A word's share after its context is its discounted count there, plus the weight
 that the discounts leave times its share after the shorter context.  At the end of
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from paygl.llm.elias_fano import EliasFano
 from paygl.llm.shared import Workspace
-from paygl.llm.words import TextBlock, hashed_words, mix, text_blocks, word_starts
+from paygl.llm.words import TextBlock, hashed_words, mix, text_blocks
 
 DISCOUNT = 0.75
 END = np.uint64(0x656E64)
@@ -35,6 +36,8 @@ BLOCK_TOKENS = 1 << 20
 SHARD_TOKENS = 1 << 21
 #: Bits of a word's hash that tell it from others after the same context.
 WORD_BITS = 40
+#: A word that makes up this share of all tokens is common; there are at most 1 / COMMON of them.
+COMMON = 0.001
 
 MESSAGE = "home int, block long, shard int, a binary, b binary, c binary, d binary, words long"
 
@@ -72,37 +75,110 @@ def unpacked_words(data: bytes) -> np.ndarray:
     return np.cumsum(unpacked(data[8:end]))[unpacked(data[end:])]
 
 
-class Sequences(NamedTuple):
-    """Distinct pairs and triples of a block as sorted contexts and, in codes, the words after them.
+def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct non-negative codes, and each code's place among them."""
+    if not len(codes):
+        return codes, np.zeros(0, np.int64)
+    bits = len(codes).bit_length()
+    if int(codes.max()).bit_length() + bits < 64:  # sorting the codes with their places is faster than an argsort
+        both = np.sort(codes << bits | np.arange(len(codes)))
+        order, codes = both & ((1 << bits) - 1), both >> bits
+    else:
+        order = np.argsort(codes)
+        codes = codes[order]
+    new = np.append(True, codes[1:] != codes[:-1])
+    place = np.empty(len(codes), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return codes[new], place
+
+
+def ranges(begins: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """The places begins[i] to begins[i] + widths[i] of every i in turn."""
+    return np.arange(widths.sum()) + np.repeat(begins - np.cumsum(widths) + widths, widths)
+
+
+class Level(NamedTuple):
+    """One level of a trie: sorted children as parent << 32 | word, and where each parent's begin."""
+
+    children: EliasFano
+    pointers: EliasFano
+    followers: np.ndarray
+
+    @classmethod
+    def of(cls, codes: np.ndarray, parents: int) -> Level:
+        begins = np.searchsorted(codes >> 32, np.arange(parents + 1))
+        return cls(EliasFano.of(codes), EliasFano.of(begins), np.diff(begins))
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """Places of codes among the children, searched among their own parents' only; -1 where absent."""
+        end = self.pointers.at((codes >> 32) + 1)
+        at = self.children.successor(codes, self.pointers.at(codes >> 32), end)
+        inside = np.flatnonzero(at < end)
+        found = np.full(len(codes), -1)
+        inside = inside[self.children.at(at[inside]) == codes[inside]]
+        found[inside] = at[inside]
+        return found
 
-    The token at pairs[i] ends the pair codes[leaf[i]]; those at triples follow in leaf and parent.
-    """
 
-    contexts: np.ndarray
-    codes: np.ndarray
-    pairs: np.ndarray
-    triples: np.ndarray
-    parent: np.ndarray
-    leaf: np.ndarray
+class Sequences(NamedTuple):
+    """A block's distinct words, pairs and triples, dealt to shards.
 
+    The token at pair_at[i] ends the pair pair[i], that at triple_at[i] the triple triple[i].  Pairs (first, second)
+    are in the order of their shards, whose parts begin at cuts, and then of first; widths counts the triples of
+    each, whose last words follow in third.
+    """
 
-def sequences(tokens: np.ndarray, first: np.ndarray) -> Sequences:
+    words: np.ndarray
+    word: np.ndarray
+    pair_at: np.ndarray
+    pair: np.ndarray
+    triple_at: np.ndarray
+    triple: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    widths: np.ndarray
+    third: np.ndarray
+    cuts: np.ndarray
+
+
+def sequences(tokens: np.ndarray, first: np.ndarray, shards: int, common: np.ndarray) -> Sequences:
+    words, word = np.unique(tokens, return_inverse=True)
     place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
-    pairs, triples = np.flatnonzero(place >= 1), np.flatnonzero(place >= 2)
-    one = np.uint64(1)
-    contexts = np.concatenate([mix(tokens[pairs - 1]) & ~one, mix(mix(tokens[triples - 2]) + tokens[triples - 1]) | one])
-    contexts, parent = np.unique(contexts, return_inverse=True)
-    words = (tokens[np.concatenate([pairs, triples])] >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    codes, leaf = np.unique(parent << WORD_BITS | words, return_inverse=True)
-    return Sequences(contexts, codes, pairs, triples, parent, leaf)
+    pair_at, triple_at = np.flatnonzero(place >= 1), np.flatnonzero(place >= 2)
+    pairs, pair = distinct(word[pair_at - 1] << 32 | word[pair_at])
+    before, after = pairs >> 32, pairs & 0xFFFFFFFF
+    key = np.where(np.isin(words, common)[before], mix(words[before] ^ mix(words[after])), words[before])
+    shard = ((key >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    moved = np.empty_like(order)
+    moved[order] = np.arange(len(order))
+    pair = moved[pair]
+    ending = np.zeros(len(tokens), np.int64)
+    ending[pair_at] = pair
+    triples, triple = distinct(ending[triple_at - 1] << 32 | word[triple_at])
+    return Sequences(words, word, pair_at, pair, triple_at, triple, before[order], after[order],
+                     np.bincount(triples >> 32, minlength=len(pairs)), triples & 0xFFFFFFFF,
+                     np.searchsorted(shard[order], np.arange(shards + 1)))
+
+
+def heads(first: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Where the pairs of another first word, or of another shard, begin."""
+    new = np.append(True, first[1:] != first[:-1])[:len(first)]
+    new[cuts[cuts < len(first)]] = True
+    return np.flatnonzero(new)
 
 
 def _sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Numbers of tokens and training texts, without a word, and for each word that may be common its tokens."""
     for block in text_blocks(batches):
         held_out = block.rows.column("held_out").to_numpy(zero_copy_only=False)
-        tokens = np.diff(np.searchsorted(word_starts(block), block.offsets)) + 1
-        yield pa.record_batch({"tokens": [int(tokens.sum())], "train_tokens": [int(tokens[~held_out].sum())],
-                               "train_texts": [int((~held_out).sum())]})
+        tokens, first = text_tokens(block)
+        words, n = np.unique(tokens, return_counts=True)
+        often = n >= len(tokens) * COMMON / 2
+        others = [0] * int(often.sum())
+        yield pa.record_batch({
+            "word": pa.array([None, *words[often].view(np.int64).tolist()], pa.int64()), "tokens": [len(tokens), *n[often].tolist()],
+            "train_tokens": [int(np.diff(first)[~held_out].sum()), *others], "train_texts": [int((~held_out).sum()), *others]})
 
 
 def _joined_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Table]]:
@@ -118,26 +194,45 @@ def _joined_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarr
         yield np.concatenate([x[0] for x in parts]), np.concatenate([x[1] for x in parts]), pa.Table.from_batches([x[2] for x in parts])
 
 
-def _messages(shards: int):
+def _common_pairs(common: np.ndarray):
+    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's distinct training pairs that begin with a common word, and their counts."""
+        for tokens, lengths, rows in _joined_blocks(batches):
+            inner = np.repeat(~rows["held_out"].to_numpy(), lengths)
+            inner[np.cumsum(lengths) - 1] = False
+            words, word = np.unique(tokens, return_inverse=True)
+            at = np.flatnonzero(inner & np.isin(words, common)[word])
+            codes, place = distinct(word[at] << 32 | word[at + 1])
+            yield pa.record_batch({"word": words[codes >> 32].view(np.int64), "next": words[codes & 0xFFFFFFFF].view(np.int64),
+                                   "n": np.bincount(place, minlength=len(codes))})
+
+    return pairs
+
+
+def _messages(shards: int, common: np.ndarray):
     def messages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each block its sequences by shard, and its texts, which pass through a shard unchanged."""
         for number, (tokens, lengths, rows) in enumerate(_joined_blocks(batches)):
             block = TaskContext.get().partitionId() << 32 | number
             held_out = rows["held_out"].to_numpy()
-            found = sequences(tokens, np.append(0, np.cumsum(lengths)))
-            train = np.repeat(~held_out, lengths)[np.concatenate([found.pairs, found.triples])]
-            n = np.bincount(found.leaf[train], minlength=len(found.codes))
-            begins = np.searchsorted(found.codes >> WORD_BITS, np.arange(len(found.contexts) + 1))
-            shard = ((found.contexts >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+            found = sequences(tokens, np.append(0, np.cumsum(lengths)), shards, common)
+            train = np.repeat(~held_out, lengths)
+            n_pairs = np.bincount(found.pair[train[found.pair_at]], minlength=len(found.first))
+            n_triples = np.bincount(found.triple[train[found.triple_at]], minlength=len(found.third))
             doc_id = rows["doc_id"]
             texts = np.stack([doc_id.fill_null(0).to_numpy(), doc_id.is_valid().to_numpy(), held_out, lengths]).astype(np.int64)
-            out = [(block % shards, block, -1, packed_words(tokens), packed(texts.ravel()), b"", b"", 0)]
-            cuts = np.searchsorted(shard, np.arange(shards + 1))
-            for k in np.flatnonzero(np.diff(cuts)).tolist():
-                a, b = cuts[k], cuts[k + 1]
+            home = int(mix(np.array([block], np.uint64))[0] % np.uint64(shards))
+            out = [(home, block, -1, packed_words(tokens), packed(texts.ravel()), b"", b"", 0)]
+            short = (found.words >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+            begins = np.append(0, np.cumsum(found.widths))
+            for k in np.flatnonzero(np.diff(found.cuts)).tolist():
+                a, b = found.cuts[k:k + 2]
                 own = slice(begins[a], begins[b])
-                out.append((k, block, k, packed(np.diff(found.contexts[a:b], prepend=np.uint64(0))), packed(np.diff(begins[a:b + 1])),
-                            packed_words(found.codes[own] & ((1 << WORD_BITS) - 1)), packed(n[own]), 0))
+                head = heads(found.first[a:b], np.zeros(0, np.int64))
+                out.append((k, block, k, packed(np.diff(found.words[found.first[a:b][head]], prepend=np.uint64(0))),
+                            packed(np.concatenate([np.diff(head, append=b - a), found.widths[a:b]])),
+                            packed_words(short[np.concatenate([found.second[a:b], found.third[own]])]),
+                            packed(np.concatenate([n_pairs[a:b], n_triples[own]])), 0))
             yield _rows(out)
 
     return messages
@@ -149,65 +244,90 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(column, kinds[kind]) for column, (_, kind) in zip(zip(*rows), fields)], [x[0] for x in fields])
 
 
-def _counted(shard: pa.Table) -> pa.Table:
-    """Answers to the messages of one shard: each context's count and its distinct followers, and each sequence's count."""
-    rows = shard.to_pylist()
-    out = [tuple(x.values()) for x in rows if x["shard"] < 0]
-    asked = [x for x in rows if x["shard"] >= 0]
-    if asked:
-        keys = [np.cumsum(unpacked(x["a"]).view(np.uint64), dtype=np.uint64) for x in asked]
-        widths, n = (np.concatenate([unpacked(x[c]) for x in asked]) for c in "bd")
-        words = np.concatenate([unpacked_words(x["c"]) for x in asked])
-        contexts, rank = np.unique(np.concatenate(keys), return_inverse=True)
-        parent = np.repeat(rank, widths)
-        codes, known = parent << WORD_BITS | words, n > 0
-        leaves, leaf = np.unique(codes[known], return_inverse=True)
-        counts = np.bincount(leaf, n[known], len(leaves)).astype(np.int64)
-        begins = np.searchsorted(leaves >> WORD_BITS, np.arange(len(contexts) + 1))
-        children, pointers = EliasFano.of(leaves), EliasFano.of(begins)
-        totals = np.diff(np.append(0, np.cumsum(counts))[begins])
-        followers = np.diff(begins)
-
-        n[known] = counts[leaf]
-        others = np.flatnonzero(~known)
-        end = pointers.at(parent[others] + 1)
-        at = children.successor(codes[others], pointers.at(parent[others]), end)
-        inside = np.flatnonzero(at < end)
-        inside = inside[children.at(at[inside]) == codes[others[inside]]]
-        n[others[inside]] = counts[at[inside]]
-
-        distinct = int(((totals > 0) & (contexts & np.uint64(1) == 0)).sum())
-        c = g = 0
-        for x, own in zip(asked, keys):
-            r = rank[c:c + len(own)]
-            size = int(widths[c:c + len(own)].sum())
-            out.append((x["block"] % (1 << 31), x["block"], x["shard"], packed(totals[r]), packed(followers[r]), packed(n[g:g + size]), b"", distinct))
-            c, g, distinct = c + len(own), g + size, 0
-    return pa.Table.from_batches([_rows(out)])
+def _looked_up(codes: np.ndarray, n: np.ndarray, parents: int) -> tuple[Level, np.ndarray, np.ndarray]:
+    """A level of the codes with a count, its children's counts, and each code's place in it (-1: absent)."""
+    known = n > 0
+    children, place = distinct(codes[known])
+    level = Level.of(children, parents)
+    at = np.full(len(codes), -1)
+    at[known] = place
+    others = np.flatnonzero(~known & (codes >= 0))
+    at[others] = level.find(codes[others])
+    return level, np.bincount(place, n[known], len(children)).astype(np.int64), at
+
+
+def _counted(common: np.ndarray):
+    def answers(shard: pa.Table) -> pa.Table:
+        """Answers to the messages of one shard: counts and distinct followers of words and pairs, and counts of triples."""
+        rows = shard.to_pylist()
+        out = [tuple(x.values()) for x in rows if x["shard"] < 0]
+        asked = [x for x in rows if x["shard"] >= 0]
+        if asked:
+            firsts = [np.cumsum(unpacked(x["a"]).view(np.uint64), dtype=np.uint64) for x in asked]
+            widths, n = ([unpacked(x[c]) for x in asked] for c in "bd")
+            pairs = [len(w) - len(f) for w, f in zip(widths, firsts)]
+
+            def split(parts: list[np.ndarray], at: list[int]) -> tuple[np.ndarray, np.ndarray]:
+                return np.concatenate([x[:i] for x, i in zip(parts, at)]), np.concatenate([x[i:] for x, i in zip(parts, at)])
+
+            sizes = [len(f) for f in firsts]
+            of_word, of_pair = split(widths, sizes)
+            table, place = distinct(np.concatenate([unpacked_words(x["c"]) for x in asked]))
+            second, third = split(np.split(place, np.cumsum([len(x) for x in n])[:-1]), pairs)
+            n_pairs, n_triples = split(n, pairs)
+
+            words, word = np.unique(np.concatenate(firsts), return_inverse=True)
+            level, counts, pair = _looked_up(np.repeat(word, of_word) << 32 | second, n_pairs, len(words))
+            totals = np.bincount(level.children.at(np.arange(len(counts))) >> 32, counts, len(words)).astype(np.int64)
+            parent = np.repeat(pair, of_pair)
+            last, last_counts, triple = _looked_up(np.where(parent < 0, -1, parent << 32 | third), n_triples, len(counts))
+            counts, followers, last_counts = (np.append(x, 0) for x in (counts, last.followers, last_counts))  # place -1 reads the 0
+
+            seen = int(((totals > 0) & ~np.isin(words, common)).sum())
+            w = p = t = 0
+            for x, size, own, every in zip(asked, sizes, pairs, n):
+                r, q, z = word[w:w + size], pair[p:p + own], triple[t:t + len(every) - own]
+                out.append((x["home"], x["block"], x["shard"], packed(np.concatenate([totals[r], level.followers[r]])),
+                            packed(np.concatenate([counts[q], followers[q]])), packed(last_counts[z]), b"", seen))
+                w, p, t, seen = w + size, p + own, t + len(z), 0
+        return pa.Table.from_batches([_rows(out)])
+
+    return answers
 
 
 SUMS = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, unknown long, new_words long"
 
 
-def _scored(train_tokens: int, train_texts: int):
+def _scored(train_tokens: int, train_texts: int, shards: int, common: np.ndarray, common_counts: np.ndarray):
     def score(block: pa.Table) -> pa.Table:
         """Sums over each text of one block, from its tokens and the answers of all shards."""
         texts, *answers = sorted(block.to_pylist(), key=lambda x: x["shard"])
         tokens = unpacked_words(texts["a"]).view(np.uint64)
         doc_id, valid, held_out, lengths = unpacked(texts["b"]).reshape(4, -1)
         first = np.append(0, np.cumsum(lengths))
-        found = sequences(tokens, first)
-        totals, followers, n = (np.concatenate([np.zeros(0, np.int64), *(unpacked(x[c]) for x in answers)]) for c in "abc")
-
-        count = np.full(len(tokens), train_texts)
-        count[found.pairs - 1] = totals[found.parent[:len(found.pairs)]]
+        found = sequences(tokens, first, shards, common)
+        none = np.zeros((2, 0), np.int64)
+        of_words, of_pairs = (np.concatenate([none, *(unpacked(x[c]).reshape(2, -1) for x in answers)], axis=1) for c in "ab")
+        n_triples = np.concatenate([none[0], *(unpacked(x["c"]) for x in answers)])
+
+        totals, followers = of = np.zeros((2, len(found.words)), np.int64)
+        of[:, found.first[heads(found.first, found.cuts)]] = of_words
+        _, here, there = np.intersect1d(found.words, common, return_indices=True)
+        of[:, here] = common_counts[:, there]
+        totals[np.searchsorted(found.words, END)] = train_texts
+
+        count = totals[found.word]
         known = count > 0
         share = np.where(known, (count - DISCOUNT) / max(1, train_tokens), 1.0)  # unknown words' share is put in later
-        cut = len(found.pairs)
-        for at, parent, leaf in ((found.pairs, found.parent[:cut], found.leaf[:cut]), (found.triples, found.parent[cut:], found.leaf[cut:])):
-            above = np.maximum(totals[parent], 1)
-            left = np.where(totals[parent] > 0, DISCOUNT * followers[parent] / above, 1.0)
-            share[at] = np.maximum(n[leaf] - DISCOUNT, 0) / above + left * share[at]
+        ending = np.zeros(len(tokens), np.int64)
+        ending[found.pair_at] = found.pair
+        context, longer = found.word[found.pair_at - 1], ending[found.triple_at - 1]
+        for at, n, total, distinct_next in (
+                (found.pair_at, of_pairs[0][found.pair], totals[context], followers[context]),
+                (found.triple_at, n_triples[found.triple], of_pairs[0][longer], of_pairs[1][longer])):
+            above = np.maximum(total, 1)
+            left = np.where(total > 0, DISCOUNT * distinct_next / above, 1.0)
+            share[at] = np.maximum(n - DISCOUNT, 0) / above + left * share[at]
         new_words = np.zeros(len(lengths), np.int64)
         new_words[0] = sum(x["words"] for x in answers)
         return pa.table({
@@ -219,6 +339,15 @@ def _scored(train_tokens: int, train_texts: int):
     return score
 
 
+def _common_counts(texts: DataFrame, common: np.ndarray) -> np.ndarray:
+    """How often each common word occurs in training texts, and how many distinct words follow it."""
+    pairs = texts.mapInArrow(_common_pairs(common), "word long, next long, n long").groupBy("word", "next").agg(F.sum("n").alias("n"))
+    counts = np.zeros((2, len(common)), np.int64)
+    for word, n, followers in pairs.groupBy("word").agg(F.sum("n"), F.count("*")).collect():
+        counts[:, np.searchsorted(common, np.array([word]).view(np.uint64)[0])] = n, followers
+    return counts
+
+
 def text_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
     """For each row of docs (doc_id, text) its log10 probabilities, learnt from the rows that aren't held out.
 
@@ -229,18 +358,24 @@ def text_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     workspace = Workspace(docs.sparkSession, "language-model")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    sizes = texts.select("text", "held_out").mapInArrow(_sizes, "tokens long, train_tokens long, train_texts long")
-    tokens, total, train_texts = (x or 0 for x in sizes.agg(*(F.sum(c) for c in sizes.columns)).first())
-
-    messages = texts.mapInArrow(_messages(-(-tokens // SHARD_TOKENS) or 1), MESSAGE)
-    answers = messages.groupBy("home").applyInArrow(_counted, MESSAGE)
-    scored = workspace.write(answers.groupBy("block").applyInArrow(_scored(total, train_texts), SUMS), "sums")
-
-    distinct = (scored.agg(F.sum("new_words")).first()[0] or 0) + (train_texts > 0)
-    unseen = math.log10(DISCOUNT * distinct / total) if total else 0.0
+    sizes = texts.select("text", "held_out").mapInArrow(_sizes, "word long, tokens long, train_tokens long, train_texts long")
+    sums = sizes.groupBy("word").agg(*(F.sum(c) for c in sizes.columns[1:]))
+    top = sums.orderBy(F.desc(sums.columns[1]), F.asc_nulls_first("word")).limit(2 + round(1 / COMMON)).collect()
+    _, tokens, total, train_texts = top[0] if top else (None, 0, 0, 0)
+    common = np.array([x[0] for x in top[1:] if x[1] >= COMMON * tokens], np.int64).view(np.uint64)
+    common = np.sort(common[common != END])
+    common_counts = _common_counts(texts, common)
+
+    shards = -(-tokens // SHARD_TOKENS) or 1
+    messages = texts.mapInArrow(_messages(shards, common), MESSAGE)
+    answers = messages.groupBy("home").applyInArrow(_counted(common), MESSAGE)
+    scored = workspace.write(answers.groupBy("block").applyInArrow(_scored(total, train_texts, shards, common, common_counts), SUMS), "sums")
+
+    distinct_words = (scored.agg(F.sum("new_words")).first()[0] or 0) + int((common_counts[0] > 0).sum()) + (train_texts > 0)
+    unseen = math.log10(DISCOUNT * distinct_words / total) if total else 0.0
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
+        (F.col("base") - F.col("n_tokens") * math.log10(total + distinct_words + 1)).alias("base_score"),
         (F.col("score") + F.col("unknown") * unseen if total else F.lit(0.0)).alias("score"))
 
 
