@@ -2,10 +2,10 @@
 
 Every word, pair and triple of words in the training texts is counted, and every
 count enters the score.  Sequences are dealt to shards by their first word, those
-that begin with a common word by their first two.  A block of texts sends each shard
-its distinct sequences as a small trie; the shard adds up all blocks' counts in a trie
-whose sorted children and pointers are Elias-Fano sequences, and sends them back.  So
-no task holds more than its shard and a block.
+that begin with a common word by their first two.  Texts are written once as blocks of
+tokens.  A block sends each shard its distinct sequences as a small trie; the shard adds
+up all blocks' counts in a trie whose sorted children and pointers are Elias-Fano
+sequences, and answers with them.  So no task holds more than its shard and a block.
 
 A word's share after its context is its discounted count there, plus the weight
 that the discounts leave times its share after the shorter context.  At the end of
@@ -32,14 +32,17 @@ from paygl.llm.words import TextBlock, hashed_words, mix, text_blocks
 DISCOUNT = 0.75
 END = np.uint64(0x656E64)
 #: Tokens of a block, which is counted before it is sent, and of a shard.
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 3 << 19
 SHARD_TOKENS = 1 << 21
 #: Bits of a word's hash that tell it from others after the same context.
 WORD_BITS = 40
 #: A word that makes up this share of all tokens is common; there are at most 1 / COMMON of them.
 COMMON = 0.001
 
-MESSAGE = "home int, block long, shard int, a binary, b binary, c binary, d binary, words long"
+BLOCK = "block long, words binary, texts binary, tokens long, train_tokens long, train_texts long, often array<long>, often_n array<long>"
+MESSAGE = "shard int, block long, firsts binary, widths binary, words binary, counts binary"
+#: One answer of each shard also has its number of distinct words and, for each common word, its tokens and followers there.
+ANSWER = "shard int, block long, firsts binary, pairs binary, triples binary, distinct long, common_n array<long>, followers array<long>"
 
 
 def text_tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -168,82 +171,65 @@ def heads(first: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Numbers of tokens and training texts, without a word, and for each word that may be common its tokens."""
-    for block in text_blocks(batches):
-        held_out = block.rows.column("held_out").to_numpy(zero_copy_only=False)
-        tokens, first = text_tokens(block)
+def _rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    fields = [x.split() for x in schema.split(", ")]
+    return pa.record_batch([pa.array(column, kinds[kind]) for column, (_, kind) in zip(zip(*rows), fields)], [x[0] for x in fields])
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens and lengths of texts that have BLOCK_TOKENS together, and the words that are common among them."""
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
+    number = TaskContext.get().partitionId() << 32
+
+    def joined() -> pa.RecordBatch:
+        tokens, texts = np.concatenate([x[0] for x in parts]), np.concatenate([x[1] for x in parts], axis=1)
         words, n = np.unique(tokens, return_counts=True)
         often = n >= len(tokens) * COMMON / 2
-        others = [0] * int(often.sum())
-        yield pa.record_batch({
-            "word": pa.array([None, *words[often].view(np.int64).tolist()], pa.int64()), "tokens": [len(tokens), *n[often].tolist()],
-            "train_tokens": [int(np.diff(first)[~held_out].sum()), *others], "train_texts": [int((~held_out).sum()), *others]})
+        train = texts[2] == 0
+        return _rows([(number, packed_words(tokens), packed(texts.ravel()), len(tokens), int(texts[3][train].sum()), int(train.sum()),
+                       words[often].view(np.int64), n[often])], BLOCK)
 
-
-def _joined_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Table]]:
-    """Tokens, lengths and rows of texts that have BLOCK_TOKENS together."""
-    parts: list[tuple[np.ndarray, np.ndarray, pa.RecordBatch]] = []
     for block in text_blocks(batches):
         tokens, first = text_tokens(block)
-        parts.append((tokens, np.diff(first), block.rows.select(["doc_id", "held_out"])))
+        doc_id, held_out = block.rows.column("doc_id"), block.rows.column("held_out")
+        parts.append((tokens, np.stack([doc_id.fill_null(0).to_numpy(), doc_id.is_valid().to_numpy(zero_copy_only=False),
+                                        held_out.to_numpy(zero_copy_only=False), np.diff(first)]).astype(np.int64)))
         if sum(len(x[0]) for x in parts) >= BLOCK_TOKENS:
-            yield np.concatenate([x[0] for x in parts]), np.concatenate([x[1] for x in parts]), pa.Table.from_batches([x[2] for x in parts])
+            yield joined()
+            number += 1
             parts = []
     if parts:
-        yield np.concatenate([x[0] for x in parts]), np.concatenate([x[1] for x in parts]), pa.Table.from_batches([x[2] for x in parts])
-
-
-def _common_pairs(common: np.ndarray):
-    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block's distinct training pairs that begin with a common word, and their counts."""
-        for tokens, lengths, rows in _joined_blocks(batches):
-            inner = np.repeat(~rows["held_out"].to_numpy(), lengths)
-            inner[np.cumsum(lengths) - 1] = False
-            words, word = np.unique(tokens, return_inverse=True)
-            at = np.flatnonzero(inner & np.isin(words, common)[word])
-            codes, place = distinct(word[at] << 32 | word[at + 1])
-            yield pa.record_batch({"word": words[codes >> 32].view(np.int64), "next": words[codes & 0xFFFFFFFF].view(np.int64),
-                                   "n": np.bincount(place, minlength=len(codes))})
-
-    return pairs
+        yield joined()
 
 
 def _messages(shards: int, common: np.ndarray):
     def messages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each block its sequences by shard, and its texts, which pass through a shard unchanged."""
-        for number, (tokens, lengths, rows) in enumerate(_joined_blocks(batches)):
-            block = TaskContext.get().partitionId() << 32 | number
-            held_out = rows["held_out"].to_numpy()
+        """For each block its sequences and their counts in training texts, by shard."""
+        for block, words, texts in (x.values() for batch in batches for i in range(batch.num_rows) for x in batch.slice(i, 1).to_pylist()):
+            tokens = unpacked_words(words).view(np.uint64)
+            _, _, held_out, lengths = unpacked(texts).reshape(4, -1)
             found = sequences(tokens, np.append(0, np.cumsum(lengths)), shards, common)
-            train = np.repeat(~held_out, lengths)
+            train = np.repeat(held_out == 0, lengths)
             n_pairs = np.bincount(found.pair[train[found.pair_at]], minlength=len(found.first))
             n_triples = np.bincount(found.triple[train[found.triple_at]], minlength=len(found.third))
-            doc_id = rows["doc_id"]
-            texts = np.stack([doc_id.fill_null(0).to_numpy(), doc_id.is_valid().to_numpy(), held_out, lengths]).astype(np.int64)
-            home = int(mix(np.array([block], np.uint64))[0] % np.uint64(shards))
-            out = [(home, block, -1, packed_words(tokens), packed(texts.ravel()), b"", b"", 0)]
             short = (found.words >> np.uint64(64 - WORD_BITS)).astype(np.int64)
             begins = np.append(0, np.cumsum(found.widths))
+            out = []
             for k in np.flatnonzero(np.diff(found.cuts)).tolist():
                 a, b = found.cuts[k:k + 2]
                 own = slice(begins[a], begins[b])
                 head = heads(found.first[a:b], np.zeros(0, np.int64))
-                out.append((k, block, k, packed(np.diff(found.words[found.first[a:b][head]], prepend=np.uint64(0))),
+                out.append((k, block, packed(np.diff(found.words[found.first[a:b][head]], prepend=np.uint64(0))),
                             packed(np.concatenate([np.diff(head, append=b - a), found.widths[a:b]])),
                             packed_words(short[np.concatenate([found.second[a:b], found.third[own]])]),
-                            packed(np.concatenate([n_pairs[a:b], n_triples[own]])), 0))
-            yield _rows(out)
+                            packed(np.concatenate([n_pairs[a:b], n_triples[own]]))))
+            if out:
+                yield _rows(out, MESSAGE)
 
     return messages
 
 
-def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
-    fields = [x.split() for x in MESSAGE.split(", ")]
-    return pa.record_batch([pa.array(column, kinds[kind]) for column, (_, kind) in zip(zip(*rows), fields)], [x[0] for x in fields])
-
-
 def _looked_up(codes: np.ndarray, n: np.ndarray, parents: int) -> tuple[Level, np.ndarray, np.ndarray]:
     """A level of the codes with a count, its children's counts, and each code's place in it (-1: absent)."""
     known = n > 0
@@ -259,56 +245,58 @@ def _looked_up(codes: np.ndarray, n: np.ndarray, parents: int) -> tuple[Level, n
 def _counted(common: np.ndarray):
     def answers(shard: pa.Table) -> pa.Table:
         """Answers to the messages of one shard: counts and distinct followers of words and pairs, and counts of triples."""
-        rows = shard.to_pylist()
-        out = [tuple(x.values()) for x in rows if x["shard"] < 0]
-        asked = [x for x in rows if x["shard"] >= 0]
-        if asked:
-            firsts = [np.cumsum(unpacked(x["a"]).view(np.uint64), dtype=np.uint64) for x in asked]
-            widths, n = ([unpacked(x[c]) for x in asked] for c in "bd")
-            pairs = [len(w) - len(f) for w, f in zip(widths, firsts)]
-
-            def split(parts: list[np.ndarray], at: list[int]) -> tuple[np.ndarray, np.ndarray]:
-                return np.concatenate([x[:i] for x, i in zip(parts, at)]), np.concatenate([x[i:] for x, i in zip(parts, at)])
-
-            sizes = [len(f) for f in firsts]
-            of_word, of_pair = split(widths, sizes)
-            table, place = distinct(np.concatenate([unpacked_words(x["c"]) for x in asked]))
-            second, third = split(np.split(place, np.cumsum([len(x) for x in n])[:-1]), pairs)
-            n_pairs, n_triples = split(n, pairs)
-
-            words, word = np.unique(np.concatenate(firsts), return_inverse=True)
-            level, counts, pair = _looked_up(np.repeat(word, of_word) << 32 | second, n_pairs, len(words))
-            totals = np.bincount(level.children.at(np.arange(len(counts))) >> 32, counts, len(words)).astype(np.int64)
-            parent = np.repeat(pair, of_pair)
-            last, last_counts, triple = _looked_up(np.where(parent < 0, -1, parent << 32 | third), n_triples, len(counts))
-            counts, followers, last_counts = (np.append(x, 0) for x in (counts, last.followers, last_counts))  # place -1 reads the 0
-
-            seen = int(((totals > 0) & ~np.isin(words, common)).sum())
-            w = p = t = 0
-            for x, size, own, every in zip(asked, sizes, pairs, n):
-                r, q, z = word[w:w + size], pair[p:p + own], triple[t:t + len(every) - own]
-                out.append((x["home"], x["block"], x["shard"], packed(np.concatenate([totals[r], level.followers[r]])),
-                            packed(np.concatenate([counts[q], followers[q]])), packed(last_counts[z]), b"", seen))
-                w, p, t, seen = w + size, p + own, t + len(z), 0
-        return pa.Table.from_batches([_rows(out)])
+        asked = shard.to_pylist()
+        firsts = [np.cumsum(unpacked(x["firsts"]).view(np.uint64), dtype=np.uint64) for x in asked]
+        widths, n = ([unpacked(x[c]) for x in asked] for c in ("widths", "counts"))
+        pairs = [len(w) - len(f) for w, f in zip(widths, firsts)]
+
+        def split(parts: list[np.ndarray], at: list[int]) -> tuple[np.ndarray, np.ndarray]:
+            return np.concatenate([x[:i] for x, i in zip(parts, at)]), np.concatenate([x[i:] for x, i in zip(parts, at)])
+
+        sizes = [len(f) for f in firsts]
+        of_word, of_pair = split(widths, sizes)
+        table, place = distinct(np.concatenate([unpacked_words(x["words"]) for x in asked]))
+        second, third = split(np.split(place, np.cumsum([len(x) for x in n])[:-1]), pairs)
+        n_pairs, n_triples = split(n, pairs)
+
+        words, word = np.unique(np.concatenate(firsts), return_inverse=True)
+        level, counts, pair = _looked_up(np.repeat(word, of_word) << 32 | second, n_pairs, len(words))
+        totals = np.bincount(level.children.at(np.arange(len(counts))) >> 32, counts, len(words)).astype(np.int64)
+        parent = np.repeat(pair, of_pair)
+        last, last_counts, triple = _looked_up(np.where(parent < 0, -1, parent << 32 | third), n_triples, len(counts))
+        counts, followers, last_counts = (np.append(x, 0) for x in (counts, last.followers, last_counts))  # place -1 reads the 0
+
+        everywhere = np.isin(words, common)
+        of_common = np.zeros((2, len(common)), np.int64)
+        of_common[:, np.searchsorted(common, words[everywhere])] = totals[everywhere], level.followers[everywhere]
+        shared = int(((totals > 0) & ~everywhere).sum()), *of_common
+        out = []
+        w = p = t = 0
+        for x, size, own, every in zip(asked, sizes, pairs, n):
+            r, q, z = word[w:w + size], pair[p:p + own], triple[t:t + len(every) - own]
+            out.append((x["shard"], x["block"], packed(np.concatenate([totals[r], level.followers[r]])),
+                        packed(np.concatenate([counts[q], followers[q]])), packed(last_counts[z]), *shared))
+            w, p, t, shared = w + size, p + own, t + len(z), (None, None, None)
+        return pa.Table.from_batches([_rows(out, ANSWER)])
 
     return answers
 
 
-SUMS = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, unknown long, new_words long"
+SUMS = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, unknown long"
 
 
 def _scored(train_tokens: int, train_texts: int, shards: int, common: np.ndarray, common_counts: np.ndarray):
-    def score(block: pa.Table) -> pa.Table:
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         """Sums over each text of one block, from its tokens and the answers of all shards."""
-        texts, *answers = sorted(block.to_pylist(), key=lambda x: x["shard"])
-        tokens = unpacked_words(texts["a"]).view(np.uint64)
-        doc_id, valid, held_out, lengths = unpacked(texts["b"]).reshape(4, -1)
+        (_, words, texts), = (x.values() for x in block.to_pylist())
+        answers = sorted(answers.to_pylist(), key=lambda x: x["shard"])
+        tokens = unpacked_words(words).view(np.uint64)
+        doc_id, valid, held_out, lengths = unpacked(texts).reshape(4, -1)
         first = np.append(0, np.cumsum(lengths))
         found = sequences(tokens, first, shards, common)
         none = np.zeros((2, 0), np.int64)
-        of_words, of_pairs = (np.concatenate([none, *(unpacked(x[c]).reshape(2, -1) for x in answers)], axis=1) for c in "ab")
-        n_triples = np.concatenate([none[0], *(unpacked(x["c"]) for x in answers)])
+        of_words, of_pairs = (np.concatenate([none, *(unpacked(x[c]).reshape(2, -1) for x in answers)], axis=1) for c in ("firsts", "pairs"))
+        n_triples = np.concatenate([none[0], *(unpacked(x["triples"]) for x in answers)])
 
         totals, followers = of = np.zeros((2, len(found.words)), np.int64)
         of[:, found.first[heads(found.first, found.cuts)]] = of_words
@@ -328,26 +316,14 @@ def _scored(train_tokens: int, train_texts: int, shards: int, common: np.ndarray
             above = np.maximum(total, 1)
             left = np.where(total > 0, DISCOUNT * distinct_next / above, 1.0)
             share[at] = np.maximum(n - DISCOUNT, 0) / above + left * share[at]
-        new_words = np.zeros(len(lengths), np.int64)
-        new_words[0] = sum(x["words"] for x in answers)
         return pa.table({
             "doc_id": pa.array(doc_id, mask=valid == 0), "held_out": held_out.astype(bool), "n_tokens": lengths,
             "n_known": np.add.reduceat(known, first[:-1], dtype=np.int64), "base": np.add.reduceat(np.log10(count + 1.0), first[:-1]),
-            "score": np.add.reduceat(np.log10(share), first[:-1]), "unknown": np.add.reduceat(~known, first[:-1], dtype=np.int64),
-            "new_words": new_words})
+            "score": np.add.reduceat(np.log10(share), first[:-1]), "unknown": np.add.reduceat(~known, first[:-1], dtype=np.int64)})
 
     return score
 
 
-def _common_counts(texts: DataFrame, common: np.ndarray) -> np.ndarray:
-    """How often each common word occurs in training texts, and how many distinct words follow it."""
-    pairs = texts.mapInArrow(_common_pairs(common), "word long, next long, n long").groupBy("word", "next").agg(F.sum("n").alias("n"))
-    counts = np.zeros((2, len(common)), np.int64)
-    for word, n, followers in pairs.groupBy("word").agg(F.sum("n"), F.count("*")).collect():
-        counts[:, np.searchsorted(common, np.array([word]).view(np.uint64)[0])] = n, followers
-    return counts
-
-
 def text_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
     """For each row of docs (doc_id, text) its log10 probabilities, learnt from the rows that aren't held out.
 
@@ -358,20 +334,23 @@ def text_probabilities(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     workspace = Workspace(docs.sparkSession, "language-model")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    sizes = texts.select("text", "held_out").mapInArrow(_sizes, "word long, tokens long, train_tokens long, train_texts long")
-    sums = sizes.groupBy("word").agg(*(F.sum(c) for c in sizes.columns[1:]))
-    top = sums.orderBy(F.desc(sums.columns[1]), F.asc_nulls_first("word")).limit(2 + round(1 / COMMON)).collect()
-    _, tokens, total, train_texts = top[0] if top else (None, 0, 0, 0)
-    common = np.array([x[0] for x in top[1:] if x[1] >= COMMON * tokens], np.int64).view(np.uint64)
-    common = np.sort(common[common != END])
-    common_counts = _common_counts(texts, common)
+    blocks = workspace.write(texts.mapInArrow(_blocks, BLOCK), "blocks")
+    tokens, total, train_texts = (x or 0 for x in blocks.agg(F.sum("tokens"), F.sum("train_tokens"), F.sum("train_texts")).first())
+    often = blocks.select(F.inline(F.arrays_zip("often", "often_n"))).groupBy("often").agg(F.sum("often_n").alias("n")).filter(F.col("n") >= COMMON * tokens).collect()
+    common = np.sort(np.array([x["often"] for x in often], np.int64).view(np.uint64))
 
     shards = -(-tokens // SHARD_TOKENS) or 1
-    messages = texts.mapInArrow(_messages(shards, common), MESSAGE)
-    answers = messages.groupBy("home").applyInArrow(_counted(common), MESSAGE)
-    scored = workspace.write(answers.groupBy("block").applyInArrow(_scored(total, train_texts, shards, common, common_counts), SUMS), "sums")
-
-    distinct_words = (scored.agg(F.sum("new_words")).first()[0] or 0) + int((common_counts[0] > 0).sum()) + (train_texts > 0)
+    blocks = blocks.select("block", "words", "texts")
+    answers = workspace.write(blocks.mapInArrow(_messages(shards, common), MESSAGE).groupBy("shard").applyInArrow(_counted(common), ANSWER), "answers")
+    common_counts = np.zeros((2, len(common)), np.int64)
+    for place, *sums in (answers.select(F.posexplode(F.arrays_zip("common_n", "followers"))).groupBy("pos")
+                         .agg(F.sum("col.common_n"), F.sum("col.followers")).collect()):
+        common_counts[:, place] = sums
+    distinct_words = (answers.agg(F.sum("distinct")).first()[0] or 0) + int((common_counts[0] > 0).sum()) + (train_texts > 0)
+
+    score = _scored(total, train_texts, shards, common, common_counts)
+    answers = answers.select("shard", "block", "firsts", "pairs", "triples")
+    scored = workspace.write(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SUMS), "sums")
     unseen = math.log10(DISCOUNT * distinct_words / total) if total else 0.0
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),

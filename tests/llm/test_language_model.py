@@ -36,3 +36,16 @@ def test_every_sequence_counts(spark, monkeypatch):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
     rows = language_model.text_probabilities(docs, F.col("doc_id") % 7 == 2).collect()
     assert {r.doc_id: r.score for r in rows} == pytest.approx(_brute_scores(texts, lambda d: d % 7 == 2))
+
+
+def test_odd_rows(spark, docs):
+    rows = [(1, None), (1, None), (2, ""), (3, " \t\n"), (None, "a b a b"), (4, "A b a B"), (4, "A b a B"), (5, "a b " * 40000)]
+    table = docs(rows).withColumn("words", F.lit("x")).withColumn("block", F.lit(1))
+    found = [r.asDict() for r in language_model.text_probabilities(table, F.col("doc_id") == 4).collect()]
+    brute = _brute_scores({i: (t or "").lower() for i, (_, t) in enumerate(rows)}, lambda i: rows[i][0] == 4)
+    key = lambda r: (r[0] is None, r[0] or 0, r[1])
+    assert sorted([(r["doc_id"], r["n_tokens"]) for r in found], key=key) == sorted([(d, len((t or "").split()) + 1) for d, t in rows], key=key)
+    assert {r["doc_id"]: r["score"] for r in found} == pytest.approx({rows[i][0]: s for i, s in brute.items()})
+    assert all(r["held_out"] == (r["doc_id"] == 4) and r["n_known"] == r["n_tokens"] for r in found)
+    assert language_model.text_probabilities(table.limit(0), F.lit(False)).count() == 0
+    assert {r.score for r in language_model.text_probabilities(table, F.lit(True)).collect()} == {0.0}
