@@ -7,6 +7,7 @@ import datetime as dt
 import decimal
 import math
 import os
+import re
 
 import duckdb
 
@@ -65,3 +66,21 @@ def assert_same_rows(spark_df, con, sql: str) -> int:
         raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; "
                              f"missing {missing}; extra {extra}")
     return len(got)
+
+
+def broadcast_tables(df) -> set[str]:
+    """Names of the tables that a plan sends whole, though perhaps filtered, through the driver to every task."""
+    found = set()
+
+    def visit(node):
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName().startswith("Broadcast"):
+            side = children[str(node.buildSide()) == "BuildRight"]
+            while side.children().size() == 1:
+                side = side.children().apply(0)
+            found.update(re.findall(r"(\w+)\.parquet", side.relation().location().rootPaths().mkString(" ")) if "Scan" in side.nodeName() else [])
+        for child in children:
+            visit(child)
+
+    visit(df._jdf.queryExecution().sparkPlan())
+    return found
