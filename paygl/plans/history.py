@@ -148,13 +148,14 @@ def element_versions_on_cost_date(t: PayrollTables, p: RunParameters) -> DataFra
     Left joins keep every cost: a cost whose action, result or element
     version is missing appears once with NULL element columns.  The element
     table is a fixed-size configuration table, so its join is a broadcast
-    with the date test as a residual predicate.
+    with the date test as a residual predicate.  Results and actions grow with
+    the costs and are merged with them at any size.
     """
     costs = t.costs.select("cost_id", "assignment_action_id", "run_result_id")
     actions = t.pay_actions.select("assignment_action_id", "effective_date")
     results = t.run_results.select("run_result_id", "element_type_id")
-    rows = (costs.join(actions, "assignment_action_id", "left")
-            .join(results, "run_result_id", "left"))
+    rows = (costs.join(results.hint("merge"), "run_result_id", "left")
+            .join(actions.hint("merge"), "assignment_action_id", "left"))
     el = F.broadcast(t.elements.select(
         F.col("element_type_id").alias("_e_id"), "element_name", "classification_id",
         F.col("effective_start_date").alias("_e_start"),

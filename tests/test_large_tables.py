@@ -5,7 +5,7 @@ from decimal import Decimal as D
 import pytest
 
 from helpers import broadcast_tables
-from paygl.plans import postings
+from paygl.plans import history, postings
 from test_worked_period import TABLES, folder_of
 
 GROWING = {"assignments", "costs", "run_results"}
@@ -21,3 +21,10 @@ def test_cash_postings_merge_large_tables(spark, base):
     assert not broadcast_tables(found) & GROWING
     assert [(r.assignment_number, r.element_name, r.source_account, r.debit_object, r.amount) for r in found.collect()] == [
         ("200-1", "Bus Pass", "2463000", "2201", D(15))]
+
+
+def test_element_versions_merge_large_tables(spark, base):
+    found = history.element_versions_on_cost_date(spark, base)
+    assert not broadcast_tables(found) & (GROWING | {"pay_actions"})
+    assert {(r.cost_id, r.element_name) for r in found.collect()} == {
+        (1, "Health Plan"), (2, "Garnishment"), (3, "Pension ER"), (4, "Moving Allowance"), (5, "Bus Pass")}
