@@ -33,13 +33,21 @@ def version_at(name: str, date: str) -> Column:
 
 
 def classified_costs(t: PayrollTables, action_types: tuple[str, ...], classes: tuple[int, ...]) -> DataFrame:
-    """Costs of completed actions of these types whose element is of these classes on the action's date."""
+    """Costs of completed actions of these types whose element is of these classes on the action's date.
+
+    Results of elements that never are of these classes are left out before the
+    costs meet them.  Results and actions grow with the costs and are merged with
+    them at any size; actions come last, so that an action's costs lie together
+    when they are summed.
+    """
     actions = t.pay_actions.filter((F.col("action_status") == "C") & F.col("action_type").isin(*action_types)).select(
         "assignment_action_id", "assignment_id", "payroll_id", "effective_date")
-    elements = versions(t.elements, "element_type_id", "elements", F.col("classification_id"))
+    elements = F.broadcast(versions(t.elements, "element_type_id", "elements", F.col("classification_id")).filter(
+        F.exists("elements", lambda v: v["classification_id"].isin(*classes))))
+    results = t.run_results.select("run_result_id", "element_type_id").join(elements.select("element_type_id"), "element_type_id", "left_semi")
     return (t.costs.filter(F.col("balance_or_cost") == "C")
             .select("assignment_action_id", "run_result_id", "debit_or_credit", "costed_value")
-            .join(actions, "assignment_action_id").join(t.run_results.select("run_result_id", "element_type_id"), "run_result_id")
+            .join(results.hint("merge"), "run_result_id").join(actions.hint("merge"), "assignment_action_id")
             .join(elements, "element_type_id")
             .withColumn("class", version_at("elements", "effective_date")["classification_id"]).drop("elements")
             .filter(F.col("class").isin(*classes)))
@@ -65,7 +73,7 @@ def fringe_lines(t: PayrollTables) -> DataFrame:
 @query
 def annual_wage_statements(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Each person's yearly gross, pre-tax deductions, taxable pay, taxes, other deductions, reimbursements and net."""
-    people = t.assignments.groupBy("assignment_id").agg(F.max_by("person_id", "effective_start_date").alias("person_id"))
+    people = t.assignments.groupBy("assignment_id").agg(F.max_by("person_id", "effective_start_date").alias("person_id")).hint("merge")
     costs = classified_costs(t, ("C", "B"), GROSS + PRE_TAX + TAXES + OTHER_DEDUCTIONS + REIMBURSEMENTS)
     paid, taken = debit_positive("costed_value", "debit_or_credit"), credit_positive("costed_value", "debit_or_credit")
     sums = {"gross": (GROSS, paid), "pre_tax": (PRE_TAX, taken), "taxes": (TAXES, taken),

@@ -5,7 +5,7 @@ from decimal import Decimal as D
 import pytest
 
 from helpers import broadcast_tables
-from paygl.plans import history, postings
+from paygl.plans import history, postings, statements
 from test_worked_period import TABLES, folder_of
 
 GROWING = {"assignments", "costs", "run_results"}
@@ -28,3 +28,10 @@ def test_element_versions_merge_large_tables(spark, base):
     assert not broadcast_tables(found) & (GROWING | {"pay_actions"})
     assert {(r.cost_id, r.element_name) for r in found.collect()} == {
         (1, "Health Plan"), (2, "Garnishment"), (3, "Pension ER"), (4, "Moving Allowance"), (5, "Bus Pass")}
+
+
+def test_wage_statements_merge_large_tables(spark, base):
+    found = statements.annual_wage_statements(spark, base)
+    assert not broadcast_tables(found) & (GROWING | {"pay_actions"})
+    assert [(r.person_id, r.year, r.pre_tax, r.other_deductions, r.reimbursements, r.net) for r in found.collect()] == [
+        (2, 2024, D(60), D(40), D(80), D(-20))]
