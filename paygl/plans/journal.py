@@ -51,13 +51,14 @@ def journal_postings(t: PayrollTables, p: RunParameters) -> tuple[DataFrame, Dat
     """(postings, exceptions) of one run: every section in the common postings schema.
 
     The period's costs are summed once for all sections and the earnings coded
-    once; both are written, and everything else reads them from there.
+    once; both are written, and everything else reads them from there.  So are the
+    postings that net pay is made from, which keeps the plans small for the driver.
     """
     t.shared(("branch_sums", p), lambda: written(x.branch_sums(t, p), "branch-sums"))
     coded = t.shared(("coded_earnings", p), lambda: written(coded_earnings(t, p), "coded-earnings"))
     eff = posting_date_value(t, p)
-    earn = earnings_section(coded, t, p)
-    ded = deduction_section(t, p, eff)
+    earn = written(earnings_section(coded, t, p), "earnings-postings")
+    ded = written(deduction_section(t, p, eff), "deduction-postings")
     leave_posts, leave_exc = leave_section(t, p)
     net = net_section(net_pay_terms(t, p, earn, ded), t, p, eff)
     postings = (earn.unionByName(cash_section(t, p, eff)).unionByName(ded)
@@ -203,7 +204,7 @@ def control_totals_of(postings: DataFrame, lines: DataFrame, adjustment: DataFra
 @query
 def journal_control_totals(t: PayrollTables, p: RunParameters) -> DataFrame:
     """Count and amount per control category of the run's journal."""
-    postings, _ = journal_postings(t, p)
+    postings = written(journal_postings(t, p)[0], "postings")
     lines = double_entry(postings)
     return control_totals_of(postings, lines, x.deferred_net_adjustment.build(t, p))
 
