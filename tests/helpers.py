@@ -84,3 +84,17 @@ def broadcast_tables(df) -> set[str]:
 
     visit(df._jdf.queryExecution().sparkPlan())
     return found
+
+
+def shuffled_columns(df) -> list[set[str]]:
+    """The columns that each exchange of a plan sends between tasks."""
+    found = []
+
+    def visit(node):
+        if node.nodeName() == "Exchange":
+            found.append({node.output().apply(i).name() for i in range(node.output().size())})
+        for i in range(node.children().size()):
+            visit(node.children().apply(i))
+
+    visit(df._jdf.queryExecution().executedPlan().initialPlan())
+    return found
