Secret scan searches each text fewer times

Symptom: op6_secret_scan took 667 CPU seconds per GB of documents.
Evidence: nearly all of it went into regular expressions: placing matches searched a text for all of them four times, and both passes placed every token, most of them ordinary words that can never count as keys.
Fix: matches are placed with one search for the gaps and one for the texts; the pass that sets the thresholds reads tokens without their places, and the pass that lists secrets skips ordinary words.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 713 -> 321 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5901 -> 1699 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 80 -> 31 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 290 -> 217 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -25,6 +25,9 @@ KNOWN_FORMS = {
 _KEY = "A-Za-z0-9+/_=-"
 #: Runs of 12 and more: shorter ones can't reach the evidence that a corpus of a few million tokens asks for.
 RANDOM_TOKEN = rf"(?<![{_KEY}])[{_KEY}]{{12,}}"
+#: Letters of one kind, or a capital first: never evidence of a key, so only the other tokens are looked for again.
+ORDINARY_WORD = "[A-Z]?[a-z]+"
+UNUSUAL_TOKEN = rf"(?<![{_KEY}])(?!{ORDINARY_WORD}(?![{_KEY}]))[{_KEY}]{{12,}}"
 #: Share of wrong finds among the random tokens, and how often neighbours in ordinary identifiers differ in kind.
 FALSE_DISCOVERIES = 0.01
 ORDINARY_CHANGES = 0.15
@@ -32,18 +35,23 @@ ORDINARY_CHANGES = 0.15
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Start, end, and captured text of all matches, from left to right; ends are exclusive."""
-    whole, value = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    between = F.split(text, pattern, -1)
+    # Each of these searches the whole text.
+    parts = [F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole")]
+    if group:
+        parts.append(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+    value = "value" if group else "whole"
     walked = F.aggregate(
-        F.arrays_zip(F.slice(between, 1, F.size(whole)).alias("gap"), whole.alias("whole"), value.alias("value")),
+        F.arrays_zip(*parts),
         F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found")),
         lambda a, m: F.struct(
             (a["at"] + F.length(m["gap"]) + F.length(m["whole"])).alias("at"),
             F.concat(a["found"], F.array(F.struct(
                 (a["at"] + F.length(m["gap"])).alias("start"),
-                (a["at"] + F.length(m["gap"]) + F.length(m["whole"])).alias("end"), m["value"].alias("value")))).alias("found")))
+                (a["at"] + F.length(m["gap"]) + F.length(m["whole"])).alias("end"), m[value].alias("value")))).alias("found")))
+    # The text after the last match has a gap but no match.
+    found = F.filter(walked["found"], lambda m: m["end"].isNotNull())
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    return F.when(text.rlike(pattern), walked["found"]).otherwise(none)
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def _known(text: Column, kind: str) -> Column:
@@ -81,8 +89,8 @@ def evidence(token: Column) -> Column:
     distance = (changes * F.log(changes / ordinary)
                 + F.when(changes < 1, (1 - changes) * F.log((1 - changes) / (1 - ordinary))).otherwise(0.0))
     random = (uniform < 3) & (F.abs(lagged) < 3 * spread / F.sqrt(n)) & (changes > ordinary)
-    # Ordinary words have letters of one kind, or a capital first, and need no arithmetic to fail.
-    return F.when(token.rlike("^[A-Z]?[a-z]+$"), 0.0).when(random, (n - 1) * distance / math.log(10)).otherwise(0.0)
+    # Ordinary words need no arithmetic to fail.
+    return F.when(token.rlike(f"^{ORDINARY_WORD}$"), 0.0).when(random, (n - 1) * distance / math.log(10)).otherwise(0.0)
 
 
 def length_class(start: Column, end: Column) -> Column:
@@ -112,12 +120,15 @@ def with_secrets(docs: DataFrame, column: str = "text") -> DataFrame:
     rows each have their spans, and an empty table gives an empty one.
     """
     text = F.coalesce(F.col(column), F.lit(""))
-    tokens = F.transform(matches(text, RANDOM_TOKEN), lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), length_class(m["start"], m["end"]).alias("length_class"),
-        evidence(m["value"]).alias("evidence")))
-    found = docs.where(text.rlike(RANDOM_TOKEN)).select(F.explode(tokens).alias("token")).select("token.*")
+    # All tokens count for the thresholds, whatever their place; places are worked out only for those that can pass.
+    token = F.col("token")
+    found = docs.select(F.explode(F.regexp_extract_all(text, F.lit(RANDOM_TOKEN), F.lit(0))).alias("token")).select(
+        length_class(F.lit(0), F.length(token)).alias("length_class"), evidence(token).alias("evidence"))
     # One number for each power of two that a token's length can reach.
     needed = {r.length_class: r.needed for r in evidence_needed(found).collect()}
+    tokens = F.transform(matches(text, UNUSUAL_TOKEN), lambda m: F.struct(
+        m["start"].alias("start"), m["end"].alias("end"), length_class(m["start"], m["end"]).alias("length_class"),
+        evidence(m["value"]).alias("evidence")))
     known = F.concat(*(_spans(_known(text, kind), kind) for kind in KNOWN_FORMS))
 
     def significant(token: Column) -> Column:

@@ -146,6 +146,25 @@ def test_random_keys_are_told_from_ordinary_tokens(docs):
     assert secret_scan.with_secrets(table.limit(0)).count() == 0
 
 
+def test_matches_are_placed_with_one_search_for_each_part(docs):
+    texts = ["xyaxyxz", "é xy", "a", "", None, "xyxy "]
+    table = docs(list(enumerate(texts)))
+    for group, searches in ((0, 1), (1, 2)):
+        found = table.select("doc_id", secret_scan.matches(F.col("text"), "x(y|z)", group).alias("found"))
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == searches
+        for r in found.collect():
+            expected = [(*m.span(), m[group]) for m in re.finditer("x(y|z)", texts[r.doc_id] or "")]
+            assert [tuple(m) for m in r.found] == expected
+
+
+def test_unusual_tokens_are_all_but_ordinary_words():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("aaaaaabcXY09-_ .", k=rng.randrange(60))) for _ in range(3000)] + ["Internationally-", "internationally", "aInternationally"]
+    for text in texts:
+        every = [m.span() for m in re.finditer(secret_scan.RANDOM_TOKEN, text) if not re.fullmatch("[A-Z]?[a-z]+", m[0])]
+        assert [m.span() for m in re.finditer(secret_scan.UNUSUAL_TOKEN, text)] == every
+
+
 def ordered_prose(seed: int, n: int) -> str:
     """Words that mostly follow one another in a fixed order."""
     rng, at, out = random.Random(seed), seed % len(WORDS), []
