Secret scan tests long tokens in time proportional to their length

Symptom: in op6_secret_scan the tests of randomness took a time that grew with the square of a token's length.
Evidence: the mean of a token's characters stood inside two lambdas, which worked it out again for every character.
Fix: each character's distance from the mean is listed once, and both tests read that list.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 713 -> 321 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5901 -> 1699 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 80 -> 31 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 290 -> 217 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -82,8 +82,10 @@ def evidence(token: Column) -> Column:
                           lambda a, c: a + F.pow(n - F.length(F.replace(token, c, F.lit(""))), 2))
     uniform = (alphabet * squares / n - n - (alphabet - 1)) / F.sqrt(2.0 * (alphabet - 1))
     mean = F.aggregate(codes, F.lit(0.0), lambda a, c: a + c) / n
-    spread = F.aggregate(codes, F.lit(0.0), lambda a, c: a + F.pow(c - mean, 2))
-    lagged = F.aggregate(F.zip_with(F.slice(codes, 1, n - 1), F.slice(codes, 2, n - 1), lambda a, b: (a - mean) * (b - mean)),
+    # Inside a lambda the mean would be worked out again for every character.
+    offsets = F.zip_with(codes, F.array_repeat(mean, n), lambda c, m: c - m)
+    spread = F.aggregate(offsets, F.lit(0.0), lambda a, d: a + F.pow(d, 2))
+    lagged = F.aggregate(F.zip_with(F.slice(offsets, 1, n - 1), F.slice(offsets, 2, n - 1), lambda a, b: a * b),
                          F.lit(0.0), lambda a, c: a + c)
     ordinary = F.lit(ORDINARY_CHANGES)
     distance = (changes * F.log(changes / ordinary)

@@ -165,6 +165,29 @@ def test_unusual_tokens_are_all_but_ordinary_words():
         assert [m.span() for m in re.finditer(secret_scan.UNUSUAL_TOKEN, text)] == every
 
 
+def test_evidence_of_a_token_works_out_its_mean_once(docs):
+    # Made-up keys; the formula here is the plain one.
+    rng = random.Random(8)
+    tokens = ["".join(rng.choices(ascii_letters + "0123456789+/", k=n)) for n in (12, 16, 25, 64, 300) for _ in range(10)] + ["a-" * 9, "Z" * 20]
+    token = secret_scan.evidence(F.col("text"))
+    table = docs(list(enumerate(tokens))).select("text", token.alias("evidence"))
+    assert "array_repeat" in table._jdf.queryExecution().optimizedPlan().toString()
+    for r in table.collect():
+        t, n = r.text, len(r.text)
+        codes = [ord(c) for c in t]
+        mean = sum(codes) / n
+        spread = sum((c - mean) ** 2 for c in codes)
+        lagged = sum((a - mean) * (b - mean) for a, b in zip(codes, codes[1:]))
+        kind = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in t]
+        changes = sum(a != b for a, b in zip(kind, kind[1:])) / (n - 1)
+        alphabet = 16 if re.fullmatch("[0-9a-fA-F]+", t) else 32 if re.fullmatch("[A-Z2-7]+=*", t) else 64
+        uniform = (alphabet * sum(t.count(c) ** 2 for c in set(t)) / n - n - (alphabet - 1)) / math.sqrt(2 * (alphabet - 1))
+        expected = 0.0
+        if uniform < 3 and abs(lagged) < 3 * spread / math.sqrt(n) and changes > 0.15:
+            expected = changes * math.log(changes / 0.15) + ((1 - changes) * math.log((1 - changes) / 0.85) if changes < 1 else 0)
+        assert math.isclose(r.evidence, expected * (n - 1) / math.log(10), rel_tol=1e-9, abs_tol=1e-12)
+
+
 def ordered_prose(seed: int, n: int) -> str:
     """Words that mostly follow one another in a fixed order."""
     rng, at, out = random.Random(seed), seed % len(WORDS), []
