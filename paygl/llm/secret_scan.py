Secret scan tests characters by lookup

Symptom: op6_secret_scan still took 340 CPU seconds per GB of documents, most of it in regular expressions.
Evidence: key characters were tested range by range at every place in a text, and all five names of an assignment were tried there.
Fix: the pattern lists the key characters, which takes one lookup each, and names are tried only at the letters they begin with; both match the same texts as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 713 -> 321 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5901 -> 1699 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 80 -> 31 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 290 -> 217 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -12,17 +12,20 @@ all tokens of about the same length in the corpus.
 from __future__ import annotations
 
 import math
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Pattern, capturing group whose length counts, and least length, by kind.
+#: Assignments are tried only at letters that their names begin with.
 KNOWN_FORMS = {
-    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+    "assign": (r"""(?=[AaPpSsTt])(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
-_KEY = "A-Za-z0-9+/_=-"
+#: Characters listed one by one are tested by a single lookup, ranges one after the other.
+_KEY = f"{ascii_letters}{digits}+/_=-"
 #: Runs of 12 and more: shorter ones can't reach the evidence that a corpus of a few million tokens asks for.
 RANDOM_TOKEN = rf"(?<![{_KEY}])[{_KEY}]{{12,}}"
 #: Letters of one kind, or a capital first: never evidence of a key, so only the other tokens are looked for again.
